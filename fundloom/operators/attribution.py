@@ -7,14 +7,12 @@ hash join, not a nested loop:
 * Rules are cut into pieces on which the versions of their channel and
   region nodes stay the same (``prepare_match_rules``).  A node with no
   version on a piece makes the rule a wildcard there.
-* Each piece has a *mask*: which attributes it binds and at which depth its
-  subtree nodes sit.  Facts are exploded once per distinct mask (masks are
-  few; their number is bounded by the rule table) with the bound attributes
-  as key columns, and the fact's ancestor at the rule node's depth as the
-  subtree key: a node lies in a subtree exactly when its ancestor at the
-  subtree root's depth is that root.
-* The broadcast rule pieces are then joined on ``mask_id`` plus null-safe
-  equality of the key columns, with the date test as the only residual.
+* Each piece is keyed on its most selective bound test (an account, a
+  serial, a product, a subtree, ...).  A subtree test becomes an equality:
+  a node lies in a subtree exactly when its ancestor at the subtree root's
+  depth is that root.  Facts are exploded once per key kind in use (at most
+  one per test and tree depth), so the join is a broadcast hash join.
+* The other bound tests and the date test run on the candidate pairs only.
 
 The waterfall runs per fact over its matches sorted by (priority, rule id)
 as an ``aggregate`` fold inside the JVM.  Intervals (holdings, lots) are cut
@@ -159,43 +157,62 @@ def prepare_match_rules(rules: DataFrame, timeline: DataFrame, use_cserialno: bo
     ))
 
 
-def _mask_list(prepared: DataFrame) -> list[tuple]:
-    cols = [f"m_{i}" for i in range(len(EQ_TESTS))] + ["m_ag", "m_rg"]
-    # Distinct masks of the rule table: at most one per rule piece, and in
-    # practice a few dozen.  They become literal expressions of the plan.
-    return [tuple(r) for r in prepared.select(*cols).distinct().orderBy(*cols).collect()]
-
-
-def _with_mask_ids(prepared: DataFrame, masks: list[tuple]) -> DataFrame:
-    cols = [f"m_{i}" for i in range(len(EQ_TESTS))] + ["m_ag", "m_rg"]
-    expr = F.lit(None).cast("int")
-    for mid, m in enumerate(masks):
-        cond = F.lit(True)
-        for c, v in zip(cols, m):
-            cond = cond & (F.col(c) == F.lit(v))
-        expr = F.when(cond, F.lit(mid)).otherwise(expr)
-    return prepared.withColumn("mask_id", expr)
-
-
-def _fact_keys(masks: list[tuple]) -> Column:
-    """One struct per mask with the fact's key columns for that mask."""
-    items = []
-    for mid, m in enumerate(masks):
-        fields = [F.lit(mid).alias("mask_id")]
-        for i, (_, fc) in enumerate(EQ_TESTS):
-            v = F.col(fc).cast("string") if m[i] else F.lit(None).cast("string")
-            fields.append(v.alias(f"k_{i}"))
-        ag, rg = m[-2], m[-1]
-        fields.append((F.try_element_at(F.col("fa_path"), F.lit(ag)) if ag else F.lit(None).cast("bigint")).alias("k_ag"))
-        fields.append((F.try_element_at(F.col("fr_path"), F.lit(rg)) if rg else F.lit(None).cast("bigint")).alias("k_rg"))
-        items.append(F.struct(*fields))
+# Order in which a rule's bound tests are tried as its join key: the first
+# bound one in this order (most selective first) becomes the equi-join key,
+# the others are checked on the candidate pairs.
+KEY_ORDER = ("sk_tradeacco_reg", "sk_account", "cserialno", "sk_product", "netno", "agencyno", "AGENCY", "REGION",
+             "dk_tano", "sk_product_type", "dk_share_type", "dk_cust_type", "sk_invpty_type", "dk_marketioflag")
+
+
+def _key_choice(prepared: DataFrame) -> DataFrame:
+    """Add ``key_kind`` (position in KEY_ORDER, -1 when nothing is bound), ``key_depth`` and ``key_value``."""
+    idx = {rc: i for i, (rc, _) in enumerate(EQ_TESTS)}
+    kind = F.lit(-1)
+    value = F.lit(None).cast("string")
+    depth = F.lit(0)
+    for pos in reversed(range(len(KEY_ORDER))):
+        name = KEY_ORDER[pos]
+        if name == "AGENCY":
+            bound, v, dep = F.col("k_ag").isNotNull(), F.col("k_ag").cast("string"), F.col("m_ag")
+        elif name == "REGION":
+            bound, v, dep = F.col("k_rg").isNotNull(), F.col("k_rg").cast("string"), F.col("m_rg")
+        else:
+            i = idx[name]
+            bound, v, dep = F.col(f"k_{i}").isNotNull(), F.col(f"k_{i}"), F.lit(0)
+        kind = F.when(bound, F.lit(pos)).otherwise(kind)
+        value = F.when(bound, v).otherwise(value)
+        depth = F.when(bound, dep).otherwise(depth)
+    return prepared.withColumn("key_kind", kind).withColumn("key_value", value).withColumn("key_depth", depth)
+
+
+def _fact_key_value(kind: int, depth: int) -> Column:
+    name = KEY_ORDER[kind]
+    if name == "AGENCY":
+        return F.try_element_at(F.col("fa_path"), F.lit(depth)).cast("string")
+    if name == "REGION":
+        return F.try_element_at(F.col("fr_path"), F.lit(depth)).cast("string")
+    fact_col = dict(EQ_TESTS)[name]
+    return F.col(fact_col).cast("string")
+
+
+def _fact_keys(kinds: list[tuple]) -> Column:
+    """One (kind, depth, value) per join-key kind in use; a fact without the value gets no row for it."""
+    items = [F.struct(F.lit(k).alias("kind"), F.lit(d).alias("depth"),
+                      (F.lit("*") if k < 0 else _fact_key_value(k, d)).alias("value")) for k, d in kinds]
     if not items:
-        return F.array().cast("array<struct<mask_id:int>>")
-    return F.array(*items)
+        return F.array().cast("array<struct<kind:int,depth:int,value:string>>")
+    return F.filter(F.array(*items), lambda x: x["value"].isNotNull())
 
 
-def _key_names() -> list[str]:
-    return [f"k_{i}" for i in range(len(EQ_TESTS))] + ["k_ag", "k_rg"]
+def _residual() -> Column:
+    """Every bound test of the rule against the fact (wildcards are null on the rule side)."""
+    cond = F.lit(True)
+    for i, (_, fc) in enumerate(EQ_TESTS):
+        rk = F.col(f"r_k_{i}")
+        cond = cond & (rk.isNull() | (rk == F.col(fc).cast("string")))
+    ag = F.col("r_k_ag").isNull() | (F.try_element_at(F.col("fa_path"), F.col("r_m_ag")) == F.col("r_k_ag"))
+    rg = F.col("r_k_rg").isNull() | (F.try_element_at(F.col("fr_path"), F.col("r_m_rg")) == F.col("r_k_rg"))
+    return cond & ag & rg
 
 
 def match(facts: DataFrame, rules: DataFrame, timeline: DataFrame, lo: str, hi: str, point: bool,
@@ -207,29 +224,37 @@ def match(facts: DataFrame, rules: DataFrame, timeline: DataFrame, lo: str, hi:
     cut at their own node changes first, so each output row also has the
     piece's range in ``lo``/``hi``.  With ``how='left'`` facts without a rule
     keep one row with null rule columns.  Rule columns are prefixed ``r_``.
+
+    Each rule piece is joined on its most selective bound test (``KEY_ORDER``);
+    a fact is exploded once per key kind in use (a handful), and the other
+    tests run on the candidate pairs only.
     """
-    prepared = prepare_match_rules(rules, timeline, **rule_opts)
-    masks = _mask_list(prepared)
-    prepared = _with_mask_ids(prepared, masks)
+    prepared = _key_choice(prepare_match_rules(rules, timeline, **rule_opts))
+    # The key kinds in use: at most one per entry of KEY_ORDER and tree depth.
+    kinds = [(r["key_kind"], r["key_depth"]) for r in
+             prepared.select("key_kind", "key_depth").distinct().orderBy("key_kind", "key_depth").collect()]
     rp = F.broadcast(materialize(prepared.select(
-        F.col("mask_id").alias("r_mask_id"), *[F.col(k).alias(f"r_{k}") for k in _key_names()],
+        F.col("key_kind").alias("r_kind"), F.col("key_depth").alias("r_depth"),
+        F.coalesce(F.col("key_value"), F.lit("*")).alias("r_value"),
+        *[F.col(f"k_{i}").alias(f"r_k_{i}") for i in range(len(EQ_TESTS))],
+        F.col("k_ag").alias("r_k_ag"), F.col("k_rg").alias("r_k_rg"), F.col("m_ag").alias("r_m_ag"),
+        F.col("m_rg").alias("r_m_rg"),
         F.col("r_from"), F.col("r_to"), F.col("area_rule_id").alias("r_area_rule_id"),
         F.col("priority").alias("r_priority"), F.col("ratio_d").alias("r_ratio"),
         F.col("ratio").alias("r_ratio_dec"), F.col("dk_anal_dymic").alias("r_dk_anal_dymic"),
         F.col("dyn").alias("r_dyn"), F.col("sk_org").alias("r_sk_org"), F.col("manager").alias("r_manager"))))
     f = _node_pieces(facts, "f_agency", timeline, "CHANNEL", "fa", lo, hi, point)
     f = _node_pieces(f, "f_region", timeline, "REGION", "fr", lo, hi, point)
-    f = f.withColumn("_fk", F.explode_outer(_fact_keys(masks)))
-    cond = F.col("_fk.mask_id") == F.col("r_mask_id")
-    for k in _key_names():
-        cond = cond & F.col(f"_fk.{k}").eqNullSafe(F.col(f"r_{k}"))
+    f = f.withColumn("_fk", F.explode_outer(_fact_keys(kinds)))
+    cond = (F.col("_fk.kind") == F.col("r_kind")) & (F.col("_fk.depth") == F.col("r_depth")) & (
+        F.col("_fk.value") == F.col("r_value")) & _residual()
     if point:
         cond = cond & (F.col(lo) >= F.col("r_from")) & (F.col(lo) <= F.col("r_to"))
     else:
         cond = cond & (F.col("r_from") <= F.col(hi)) & (F.col("r_to") >= F.col(lo))
     j = f.join(rp, cond, how)
-    drop = ["_fk", "r_mask_id"] + [f"r_{k}" for k in _key_names()] + [
-        c for c in j.columns if c.startswith(("fa_", "fr_"))]
+    drop = ["_fk", "r_kind", "r_depth", "r_value", "r_m_ag", "r_m_rg", "r_k_ag", "r_k_rg"] + [
+        f"r_k_{i}" for i in range(len(EQ_TESTS))] + [c for c in j.columns if c.startswith(("fa_", "fr_"))]
     return j.drop(*drop)
 
 
