@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.codes import open_end
-from fundloom.session import materialize
+from fundloom.session import cut_lineage, materialize
 
 EARLIEST = "0001-01-01"
 MAX_DEPTH = 64
@@ -103,7 +103,7 @@ def chains(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
             # an absent parent ends the chain (orphan); a repeated node ends it as a cycle
             F.when(grow, F.col("n.parent")).alias("_up"),
             loop.alias("cyclic"))
-        cur = materialize(cur)
+        cur = cut_lineage(cur) if i % 4 == 3 else materialize(cur)
     done = materialize(done)
     out = done.alias("d").join(
         nodes.select("dk_tree", "epoch_from", F.col("sk_node").alias("_top"),

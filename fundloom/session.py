@@ -49,11 +49,22 @@ def allow_legacy_charsets(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table to the checkpoint folder and read it back.
+    """Compute a small derived table once for the joins of one job that reuse it.
 
-    Used for dimension-sized results (tree chains, rule pieces) that several
-    joins of one job reuse: they are computed once, and the reliable
-    checkpoint survives the loss of an executor.
+    Used for dimension-sized results (tree timelines, rule pieces).  The data
+    is cached, not checkpointed: if an executor is lost the few rows are
+    recomputed from their short lineage.  Loops use ``cut_lineage`` instead.
+    """
+    df = df.cache()
+    df.count()
+    return df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write an intermediate result of an iterative job to the checkpoint folder.
+
+    Each round of a loop starts from the stored rows, so plans stay short and a
+    lost executor does not replay earlier rounds.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
