@@ -49,15 +49,15 @@ def allow_legacy_charsets(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small derived table once for the joins of one job that reuse it.
+    """Write a small derived table to the checkpoint folder and read it back.
 
-    Used for dimension-sized results (tree timelines, rule pieces).  The data
-    is cached, not checkpointed: if an executor is lost the few rows are
-    recomputed from their short lineage.  Loops use ``cut_lineage`` instead.
+    Used for dimension-sized results (tree chains, rule pieces) that several
+    joins of one job reuse: they are computed once, later plans start from the
+    stored rows (so plans stay short), and the reliable checkpoint survives
+    the loss of an executor.
     """
-    df = df.cache()
-    df.count()
-    return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
