@@ -142,3 +142,12 @@ def test_interval_helpers_merge_touching_equal_ranges(spark):
                                 (1, "r", d(2020, 1, 9), d(2020, 1, 12), 0.4)], "k long, r string, sf date, st date, share double")
     out = sorted((r["sf"], r["st"], r["share"]) for r in A.merge_ranges(df, ["k", "r"], "sf", "st", ["share"]).collect())
     assert out == [(d(2020, 1, 1), d(2020, 1, 9), 0.5), (d(2020, 1, 9), d(2020, 1, 12), 0.4)]
+
+
+def test_balance_split_by_interval_equals_day_by_day(spark, sf0001):
+    key = lambda df: df.select("shr_chg_serialno", "ta_nav_date", "bus_date", F.coalesce("area_rule_id", F.lit("-")),
+                               "sk_org", F.round("div_ratio", 9), "shares")
+    fast = AJ.balance_area_split(spark, sf0001)
+    slow = AJ.balance_area_split_by_day(spark, sf0001)
+    assert key(fast).exceptAll(key(slow)).count() == 0
+    assert key(slow).exceptAll(key(fast)).count() == 0
