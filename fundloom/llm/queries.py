@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm import domain_score, fingerprints, language, mixing, outliers, packing, warc_archive, weak_quality
+from fundloom.llm import domain_score, fingerprints, language, mixing, outliers, packing, suffix_dedup, warc_archive, weak_quality
 from fundloom.llm.tables import new_folder, read, word_count
 
 
@@ -54,6 +54,12 @@ def predict_languages(spark: SparkSession, base: str) -> DataFrame:
     return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
 
 
+def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What every document loses when strings of 50 bytes that earlier documents have are removed."""
+    cut = suffix_dedup.remove_repeats(read(spark, base, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Place every document, measured in words, in training sequences of five permitted lengths."""
     documents = read(spark, base, "documents")
