@@ -103,3 +103,18 @@ def mix_sources(
         .join(sources.select("source_no", "source_size", "target"), "source_no")
         .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
     )
+
+
+def draw_mix(documents: DataFrame) -> DataFrame:
+    """``documents`` with all their columns, each as often as the mix takes it: not at all, once or twice.
+
+    A document that the mix takes in part, at most one in a shard, is rounded.  Documents without words stay out.
+    """
+    taken = mix_sources(documents).groupBy("doc_id").agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
+    times = F.round(F.col("_taken") / F.greatest("_size", F.lit(1))).cast("int")
+    return (
+        documents.join(taken, "doc_id")
+        .withColumn("_times", F.explode(F.array_repeat(F.lit(1), times)))
+        .drop("_taken", "_size", "_times")
+        .select(documents.columns)
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm import domain_score, fingerprints, language, mixing, outliers, packing, suffix_dedup, warc_archive, weak_quality
+from fundloom.llm import domain_score, fingerprints, jaccard_join, language, mixing, outliers, packing, suffix_dedup, warc_archive, weak_quality
 from fundloom.llm.tables import new_folder, read, word_count
 
 
@@ -60,6 +60,11 @@ def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Number of shingles and near-duplicate group of every document."""
+    return jaccard_join.near_duplicate_groups(read(spark, base, "documents"))
+
+
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Place every document, measured in words, in training sequences of five permitted lengths."""
     documents = read(spark, base, "documents")

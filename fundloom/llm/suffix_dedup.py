@@ -12,9 +12,6 @@ many documents share thus costs a few bytes for each, and no document meets all
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,30 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.suffix_merge import repeated_windows
+from fundloom.llm.text_blocks import BASE, BLOCK_IDS, CODES, Block, arrow_table, bucket_count, by_bucket, in_blocks, mix, powers
 
 LENGTH = 50
 PIECE = 24
 REACH = LENGTH - PIECE
-BLOCK_IDS = 128
-BUCKET_BYTES = 30_000_000
-LAST = (1 << 63) - 1  # documents without an id come after all others
-BASE = 0x5851F42D4C957F2D
-CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 ANCHORED, REPEATED = 1, 2
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base modulo 2**64, and of its inverse."""
-    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n, b, np.uint64)]) for b in (BASE, pow(BASE, -1, 1 << 64)))
-
-
-def _mix(codes: np.ndarray) -> np.ndarray:
-    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return codes ^ (codes >> np.uint64(32))
-
-
 def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``pick`` (minimum or maximum) over each run of ``width`` values."""
     done = 1
@@ -55,28 +36,22 @@ def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return pick(values[: len(values) - (width - done)], values[width - done :])
 
 
-class Block:
-    """The documents of one block in a fixed order, their bytes joined, with their anchors."""
+class AnchoredBlock(Block):
+    """A block with its anchors."""
 
     def __init__(self, table: pa.Table):
-        self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        text = self.table["text"].cast(pa.large_binary()).combine_chunks()
-        text = pa.concat_arrays(text.chunks) if isinstance(text, pa.ChunkedArray) else text
-        self.bounds = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
-        data = text.buffers()[2]
-        self.data = np.frombuffer(data, np.uint8)[self.bounds[0] : self.bounds[-1]] if data else np.zeros(0, np.uint8)
-        self.bounds = self.bounds - self.bounds[0]
-        self.owner = self.table["doc_id"].fill_null(LAST).to_numpy()
-
-    def anchors(self) -> None:
+        super().__init__(table)
+        self.find_anchors()
+
+    def find_anchors(self) -> None:
         """Find the anchors, with hashes of the anchor itself and of all strings of 50 bytes around it."""
         n = len(self.data)
         self.at = np.zeros(0, np.int64)
         if n >= LENGTH:
-            power, inverse = _powers(1 << int(n).bit_length())
+            power, inverse = powers(1 << int(n).bit_length())
             sums = np.zeros(n + 1, np.uint64)
             np.cumsum(CODES[self.data] * power[:n], out=sums[1:])
-            codes = _mix((sums[PIECE:] - sums[:-PIECE]) * inverse[: n - PIECE + 1]) | np.uint64(1)
+            codes = mix((sums[PIECE:] - sums[:-PIECE]) * inverse[: n - PIECE + 1]) | np.uint64(1)
             least = _slide(np.minimum, codes, REACH + 1)
             for end in self.bounds[1:-1]:  # no string crosses from one document to the next
                 least[max(0, end - LENGTH + 1) : end] = 0
@@ -89,18 +64,10 @@ class Block:
         if len(self.at):
             self.code = codes[self.at]
             place = ((self.at - self.low) * 64 + self.high - self.at).astype(np.uint64)
-            self.around = _mix((sums[self.high] - sums[self.low]) * inverse[self.low] + place * np.uint64(BASE))
+            self.around = mix((sums[self.high] - sums[self.low]) * inverse[self.low] + place * np.uint64(BASE))
         else:
             self.code = self.around = np.zeros(0, np.uint64)
 
-    def by_bucket(self, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each bucket that has anchors, with the numbers of these."""
-        bucket = (self.code >> np.uint64(33)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            if len(part):
-                yield int(bucket[part[0]]), part
-
 
 QUESTIONS = "block long, bucket long, codes binary, around binary, place binary"
 ANSWERS = "block long, bucket long, state binary"
@@ -108,13 +75,6 @@ EDGES = "part long, block long, row int, start int, stop int, owner long, bytes
 REPEATS = "block long, row int, start int, stop int"
 
 
-def _arrow(schema: str, rows: list[tuple]) -> pa.Table:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    fields = [f.split() for f in schema.split(", ")]
-    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
-    return pa.table({name: pa.array(c, kinds[kind]) for (name, kind), c in zip(fields, columns, strict=True)})
-
-
 def _answer(questions: pa.Table) -> pa.Table:
     """For one bucket, tell each block which anchors earlier documents share."""
     questions = questions.sort_by("block")
@@ -179,30 +139,26 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     doc_id do not count against each other, and rows without one come last.
     """
     added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
-    block = F.shiftright(F.coalesce("doc_id", F.lit(LAST)), 7)
-    texts = documents.drop(*added, "block").withColumn("text", F.coalesce("text", F.lit(""))).withColumn("block", block)
-    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
+    texts = in_blocks(documents.drop(*added))
+    buckets = bucket_count(documents)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        block = Block(table)
-        block.anchors()
+        block = AnchoredBlock(table)
         place = (block.owner % BLOCK_IDS).astype(np.uint8)[block.row]
         around = block.around.view(np.uint16).reshape(-1, 4)[:, :3]
         code = block.code.astype(np.uint32)
         rows = [
             (key[0].as_py(), bucket, code[i].tobytes(), around[i].tobytes(), place[i].tobytes())
-            for bucket, i in block.by_bucket(buckets)
+            for bucket, i in by_bucket(block.code, buckets)
         ]
-        return _arrow(QUESTIONS, rows)
+        return arrow_table(QUESTIONS, rows)
 
     def find_edges(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         """Ranges of starts of repeated strings, and the bytes around anchors that only other surroundings share."""
-        block, number = Block(table), key[0].as_py()
-        block.anchors()
+        block, number = AnchoredBlock(table), key[0].as_py()
         told = dict(zip(answers["bucket"].to_pylist(), answers["state"].to_pylist(), strict=True))
         state = np.zeros(len(block.at), np.uint8)
-        for bucket, i in block.by_bucket(buckets):
+        for bucket, i in by_bucket(block.code, buckets):
             state[i] = np.frombuffer(told[bucket], np.uint8)
         same = state == REPEATED
         known = _cover(len(block.data), block.low[same], block.high[same] - LENGTH + 1)
@@ -224,7 +180,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 part = int(block.code[i] >> np.uint64(20)) % buckets
                 start = int(low - block.bounds[row])
                 rows.append((part, number, int(row), start, 0, int(block.owner[row]), block.data[low:high].tobytes()))
-        return _arrow(EDGES, rows)
+        return arrow_table(EDGES, rows)
 
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
         block = Block(table)
@@ -251,3 +207,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     for name, kind in added.items():
         schema = schema.add(name, kind)
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(cut, schema)
+
+
+def cut_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` with repeated strings cut from ``text`` and ``n_chars`` counted anew.
+
+    A cut can split a character; what is left of it goes.  Documents that lose all their text are dropped, and those that
+    had none stay.
+    """
+    cut = remove_repeats(documents)
+    text = F.pandas_udf(lambda parts: parts.map(lambda part: part.decode(errors="ignore")), "string")("kept")
+    cut = cut.where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0)).withColumn("text", text)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(documents.columns)
