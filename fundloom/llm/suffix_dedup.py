@@ -24,7 +24,9 @@ from fundloom.llm.text_blocks import BASE, BLOCK_IDS, CODES, Block, arrow_table,
 LENGTH = 50
 PIECE = 24
 REACH = LENGTH - PIECE
+SIDE = REACH // 2  # a string of 50 bytes takes in this much to the left or to the right of its anchor, or more
 ANCHORED, REPEATED = 1, 2
+PARTS = 32  # parts of edges per bucket, so that a part's suffixes fit in a processor's cache
 
 
 def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -65,18 +67,26 @@ class AnchoredBlock(Block):
             self.code = codes[self.at]
             place = ((self.at - self.low) * 64 + self.high - self.at).astype(np.uint64)
             self.around = mix((sums[self.high] - sums[self.low]) * inverse[self.low] + place * np.uint64(BASE))
+            left = np.maximum(self.at - SIDE, self.low)
+            right = np.minimum(self.at + PIECE + SIDE, self.high)
+            self.left = mix((sums[self.at] - sums[left]) * inverse[left]).astype(np.uint16)
+            self.right = mix((sums[right] - sums[self.at]) * inverse[self.at]).astype(np.uint16)
         else:
-            self.code = self.around = np.zeros(0, np.uint64)
+            self.code = self.around = self.left = self.right = np.zeros(0, np.uint64)
 
 
-QUESTIONS = "block long, bucket long, codes binary, around binary, place binary"
+QUESTIONS = "block long, bucket long, codes binary, around binary, sides binary, place binary"
 ANSWERS = "block long, bucket long, state binary"
 EDGES = "part long, block long, row int, start int, stop int, owner long, bytes binary"
 REPEATS = "block long, row int, start int, stop int"
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """For one bucket, tell each block which anchors earlier documents share."""
+    """For one bucket, tell each block which anchors earlier documents share.
+
+    An anchor that occurs in several surroundings can lie in a repeated string only if what is next to it on one side
+    occurs twice too.  Sides are compared by 16 bits, which lets a few needless edges through and loses none.
+    """
     questions = questions.sort_by("block")
     read = lambda name, kind: np.frombuffer(b"".join(questions[name].to_pylist()), kind)
     codes, place = read("codes", np.uint32), read("place", np.uint8)
@@ -94,8 +104,16 @@ def _answer(questions: pa.Table) -> pa.Table:
     group, groups = np.cumsum(new_code) - 1, np.flatnonzero(new_code)
     kinds = np.add.reduceat(new_kind, groups, dtype=np.int64)
     several = (kinds > 1) & (np.minimum.reduceat(owner, groups) < np.maximum.reduceat(owner, groups))
+    open_ones = np.flatnonzero(several[group] & ~earlier)
+    edge = np.zeros(len(open_ones), bool)
+    for side in read("sides", np.uint16).reshape(-1, 2)[order[open_ones]].T:
+        joint = group[open_ones] << 16 | side
+        _, which, times = np.unique(joint, return_inverse=True, return_counts=True)
+        edge |= times[which] > 1
+    found = np.where(earlier, REPEATED, 0).astype(np.uint8)
+    found[open_ones[edge]] = ANCHORED
     state = np.empty(len(codes), np.uint8)
-    state[order] = np.where(earlier, REPEATED, np.where(several[group], ANCHORED, 0))
+    state[order] = found
     ends = np.cumsum(sizes)
     parts = [state[e - s : e].tobytes() for s, e in zip(sizes, ends, strict=True)]
     return pa.table({"block": questions["block"], "bucket": questions["bucket"], "state": pa.array(parts, pa.binary())})
@@ -141,14 +159,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     texts = in_blocks(documents.drop(*added))
     buckets = bucket_count(documents)
+    parts = buckets * PARTS
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         block = AnchoredBlock(table)
         place = (block.owner % BLOCK_IDS).astype(np.uint8)[block.row]
         around = block.around.view(np.uint16).reshape(-1, 4)[:, :3]
-        code = block.code.astype(np.uint32)
+        code, sides = block.code.astype(np.uint32), np.stack([block.left, block.right], axis=1)
         rows = [
-            (key[0].as_py(), bucket, code[i].tobytes(), around[i].tobytes(), place[i].tobytes())
+            (key[0].as_py(), bucket, code[i].tobytes(), around[i].tobytes(), sides[i].tobytes(), place[i].tobytes())
             for bucket, i in by_bucket(block.code, buckets)
         ]
         return arrow_table(QUESTIONS, rows)
@@ -168,7 +187,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             while start < stop:  # adjoining documents can make one run
                 end = min(stop, block.bounds[row + 1])
                 origin = block.bounds[row]
-                rows.append((int(start) % buckets, number, row, int(start - origin), int(end - origin), None, None))
+                rows.append((int(start) % parts, number, row, int(start - origin), int(end - origin), None, None))
                 start, row = end, row + 1
         unknown = np.r_[0, np.cumsum(~known)]
         for i in np.flatnonzero(state == ANCHORED):
@@ -177,7 +196,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 free = np.flatnonzero(~known[low:high])
                 low, high = low + free[0], low + free[-1] + LENGTH
                 row = block.row[i]
-                part = int(block.code[i] >> np.uint64(20)) % buckets
+                part = int(block.code[i] >> np.uint64(20)) % parts
                 start = int(low - block.bounds[row])
                 rows.append((part, number, int(row), start, 0, int(block.owner[row]), block.data[low:high].tobytes()))
         return arrow_table(EDGES, rows)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 
-SHARD_SYMBOLS = 1 << 17
+SHARD_SYMBOLS = 1 << 16
 
 
-def shard_transform(symbols: np.ndarray, string_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array and transform of strings that each end in symbol 0.
+def shard_transform(symbols: np.ndarray, string_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffix array, transform and step back of strings that each end in symbol 0.
+
+    The transform holds the symbol before each sorted suffix, and the step back the place of the suffix that it begins.
 
     An end mark sorts before all other symbols, and the mark of an earlier string before that of a later one, so no two
     suffixes are equal.  Ranks by 1, 2, 4, ... symbols are made until every suffix has its own.
@@ -32,51 +34,56 @@ def shard_transform(symbols: np.ndarray, string_of: np.ndarray) -> tuple[np.ndar
             break
     previous = symbols[order - 1]
     previous[order == 0] = 0
-    return order, previous
+    return order, previous, rank[order - 1]
 
 
-def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+def merge_transforms(transforms: list[np.ndarray], steps: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave sorted shards without sorting their suffixes again (Holt and McMillan 2014).
 
-    The interleave says from which shard each merged suffix comes.  One pass lets every suffix pull the one that starts a
-    symbol earlier into that symbol's bucket, in the present order, so after k passes the order is right for k symbols.
-    Returns the interleave after ``length`` passes, and for each merged suffix the number of its interval: the suffixes
-    with the same first ``length`` symbols.
+    One pass lets every suffix pull the one that starts a symbol earlier into that symbol's bucket, in the present order.
+    The order of a shard's own suffixes never changes, and after k passes the whole is right for k symbols.  Returns for
+    each merged place, after ``length`` passes, which of the joined shards' suffixes is there, and the number of its
+    interval: the suffixes with the same first ``length`` symbols.
     """
-    joined = np.concatenate(transforms)
-    first = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    source, interval = first, np.zeros(len(joined), np.int64)
-    end_marks = np.concatenate([np.full(np.count_nonzero(t == 0), i, np.uint16) for i, t in enumerate(transforms)])
+    sizes = np.array([len(t) for t in transforms])
+    offsets = np.cumsum(sizes) - sizes
+    symbols = np.concatenate(transforms)
+    back = np.concatenate([s + o for s, o in zip(steps, offsets, strict=True)]).astype(np.int32)
+    end_marks = np.concatenate([o + np.arange(np.count_nonzero(t == 0)) for t, o in zip(transforms, offsets, strict=True)])
+    place, interval = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
+    new = np.zeros(len(symbols), bool)
     for _ in range(length):
-        before = np.empty_like(joined)
-        before[np.argsort(source, kind="stable")] = joined
+        before = symbols[place]
         pulled = np.argsort(before, kind="stable")
         symbol, old = before[pulled], interval[pulled]
-        new = np.empty(len(joined), np.int64)
-        new[0] = 0
-        new[1:] = (symbol[1:] != symbol[:-1]) | ((old[1:] != old[:-1]) & (symbol[1:] != 0))
-        source, interval = source[pulled], np.cumsum(new)
-        source[: len(end_marks)] = end_marks
-    return source, interval
+        np.not_equal(old[1:], old[:-1], out=new[1:])
+        new[: len(end_marks)] = False
+        new[1:] |= symbol[1:] != symbol[:-1]
+        place, interval = back[place[pulled]], np.cumsum(new, dtype=np.int32)
+        place[: len(end_marks)] = end_marks
+    return place, interval
 
 
 def repeated_windows(strings: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of ``length`` bytes that a string with a smaller owner has too: their string and their start in it."""
+    """Windows of ``length`` bytes that a string with a smaller owner has too: their string and their start in it.
+
+    Strings are parts of UTF-8 text, in which no byte is 255.
+    """
     sizes = np.array([len(s) + 1 for s in strings])
     starts = np.cumsum(sizes) - sizes
-    symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(np.uint16) + 1
+    symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8) + np.uint8(1)
     symbols[starts + sizes - 1] = 0
     string_of = np.repeat(np.arange(len(strings)), sizes)
     cuts = [0, *np.flatnonzero(np.diff(starts // SHARD_SYMBOLS)) + 1, len(strings)]
-    suffixes, transforms = [], []
+    suffixes, transforms, steps = [], [], []
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         at, to = starts[low], starts[high - 1] + sizes[high - 1]
-        order, transform = shard_transform(symbols[at:to], string_of[at:to])
+        order, transform, step = shard_transform(symbols[at:to], string_of[at:to])
         suffixes.append(order + at)
         transforms.append(transform)
-    source, interval = merge_transforms(transforms, length)
-    suffix = np.empty(len(symbols), np.int64)
-    suffix[np.argsort(source, kind="stable")] = np.concatenate(suffixes)
+        steps.append(step)
+    place, interval = merge_transforms(transforms, steps, length)
+    suffix = np.concatenate(suffixes)[place]
 
     string = string_of[suffix]
     whole = suffix - starts[string] + length < sizes[string]
