@@ -17,7 +17,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.components import connected_components
@@ -143,27 +143,44 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.where(100 * F.col("both") >= PERCENT * either).select("a", "b")
 
 
+def _least_shared() -> Column:
+    """Rare shingles that the sets of a pair must have in common, from their sizes.
+
+    Beyond its rarest shingles a set has one less than it must share.  What a pair shares is at most that, of the larger
+    set, and the rare shingles in common.
+    """
+    both = F.ceil(PERCENT * (F.col("size") + F.col("other_size")) / (100 + PERCENT))
+    return F.greatest(F.lit(1), both - F.ceil(PERCENT * F.greatest("size", "other_size") / 100) + 1)
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """Components (node, component) of alike ``sets`` (key, size, commonness, rare, codes); lone ones are left out."""
-    rare = stored(sets.select("key", "size", "commonness", F.explode("rare").alias("code")), "rare")
-    sizes_fit = (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size"))
-
-    lead = F.max(F.struct("commonness", "key", "size")).alias("lead")
+    facts = ["key", "size", "n_rare"]
+    rare = sets.select("key", "size", F.size("rare").alias("n_rare"), "commonness", F.explode("rare").alias("code"))
+    rare = stored(rare, "rare")
+    can_match = (
+        (F.col("key") != F.col("other"))
+        & (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size"))
+        & (F.least("n_rare", "other_n_rare") >= _least_shared())
+    )
+
+    lead = F.max(F.struct("commonness", *facts)).alias("lead")
     led = rare.join(rare.groupBy("code").agg(lead), "code")
-    led = led.select("key", "size", F.col("lead.key").alias("other"), F.col("lead.size").alias("other_size"))
-    shared = led.where(sizes_fit & (F.col("key") != F.col("other"))).groupBy("key", "other").count()
+    led = led.select(*facts, F.col("lead.key").alias("other"), *[F.col(f"lead.{c}").alias(f"other_{c}") for c in facts[1:]])
+    shared = led.where(can_match).groupBy("key", "other").count()
     closest = shared.groupBy("key").agg(F.max(F.struct("count", "other")).alias("best"))
     links = stored(_alike(closest.select(F.col("key").alias("a"), F.col("best.other").alias("b")), sets), "alike")
     components = connected_components(links)
 
     placed = rare.join(components, rare.key == components.node, "left")
-    placed = placed.select("code", "key", "size", F.coalesce("component", "key").alias("component"))
+    placed = placed.select("code", *facts, F.coalesce("component", "key").alias("component"))
     apart = placed.groupBy("code").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     placed = stored(placed.join(apart.select("code"), "code", "left_semi"), "apart")
-    others = placed.select("code", F.col("key").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("elsewhere"))
-    pairs = placed.join(others, "code").where((F.col("key") < F.col("other")) & (F.col("component") != F.col("elsewhere")) & sizes_fit)
-    more = _alike(pairs.select(F.col("key").alias("a"), F.col("other").alias("b")).distinct(), sets)
-    more = stored(more, "alike")
+    others = placed.select("code", *[F.col(c).alias("other" if c == "key" else f"other_{c}") for c in [*facts, "component"]])
+    pairs = placed.join(others, "code").where((F.col("key") < F.col("other")) & (F.col("component") != F.col("other_component")) & can_match)
+    pairs = pairs.groupBy("key", "other").agg(F.count(F.lit(1)).alias("shared"), F.first(_least_shared()).alias("least"))
+    pairs = pairs.where("shared >= least").select(F.col("key").alias("a"), F.col("other").alias("b"))
+    more = stored(_alike(pairs, sets), "alike")
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
