@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.llm.tables import GAP_PATTERN
+from fundloom.llm.tables import GAP_PATTERN, stored
 
 BINS = 128
 PART_WEIGHT = 4
-BLOCK_IDS = 64
-GROUP_BLOCKS = 4096
+BLOCK_BITS = 6  # blocks of 64 ids, in groups of 4096 blocks
+GROUP_BITS = 12
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -96,7 +96,7 @@ def with_next(rows: DataFrame, column: str, name: str) -> DataFrame:
     order = Window.partitionBy("block").orderBy(F.desc("doc_id"), "place")
     lined = rows.withColumn("_next", F.lead(F.struct(column)).over(order)).withColumn("_at", F.row_number().over(order))
 
-    blocks = rows.select("block", F.floor(F.col("block") / GROUP_BLOCKS).alias("group")).distinct()
+    blocks = rows.select("block", F.shiftright("block", GROUP_BITS).alias("group")).distinct()
     tops = blocks.groupBy("group").agg(F.max("block").alias("top"))
     falling = Window.partitionBy(F.lit(0)).orderBy(F.desc("group"))
     tops = tops.select("group", F.coalesce(F.lead("top").over(falling), F.max("top").over(Window.partitionBy(F.lit(0)))).alias("below"))
@@ -119,7 +119,7 @@ def compare_edits(documents: DataFrame) -> DataFrame:
     own next one; an empty table gives no rows.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("block", F.floor(F.coalesce("doc_id", F.lit(-1)) / BLOCK_IDS)).withColumn("place", F.xxhash64("text"))
+    texts = texts.withColumn("block", F.shiftright(F.coalesce("doc_id", F.lit(-1).cast("long")), BLOCK_BITS)).withColumn("place", F.xxhash64("text"))
     lined = with_next(texts, "text", "next_text")
     numbered = Window.partitionBy("block").orderBy(F.desc("doc_id"), "place")
     n_chars = F.char_length("text")
@@ -132,8 +132,11 @@ def compare_edits(documents: DataFrame) -> DataFrame:
         "block", "row", "doc_id", "place", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
     )
     empty = F.array().cast("array<int>")
-    found = facts.join(marks, ["block", "row"], "left")
-    found = found.withColumns({c: F.coalesce(c, empty) for c in ("marks", "edited_marks")})
+    # Both sides lie by block.  With the row as a second key, all fingerprints would be shuffled for this join.
+    marks = marks.withColumnsRenamed({"block": "_block", "row": "_row"})
+    found = facts.join(marks, (F.col("block") == F.col("_block")) & (F.col("row") - F.col("_row") == 0), "left")
+    found = found.drop("_block", "_row", "row")
+    found = stored(found.withColumns({c: F.coalesce(c, empty) for c in ("marks", "edited_marks")}), "fingerprints")
     return with_next(found, "marks", "next_marks").select(
         "doc_id",
         "n_chars",
