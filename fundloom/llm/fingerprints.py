@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.llm.tables import GAP_PATTERN, stored
+from fundloom.llm.tables import GAP_PATTERN
 
 BINS = 128
 PART_WEIGHT = 4
+PARTITION_BYTES = 8_000_000
 BLOCK_BITS = 6  # blocks of 64 ids, in groups of 4096 blocks
 GROUP_BITS = 12
 
@@ -120,24 +121,23 @@ def compare_edits(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("block", F.shiftright(F.coalesce("doc_id", F.lit(-1).cast("long")), BLOCK_BITS)).withColumn("place", F.xxhash64("text"))
-    lined = with_next(texts, "text", "next_text")
+    # Partitions of a few megabytes, as the words of a partition are counted in memory.
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    lined = with_next(texts.repartition(size // PARTITION_BYTES + 1, "block"), "text", "next_text")
     numbered = Window.partitionBy("block").orderBy(F.desc("doc_id"), "place")
     n_chars = F.char_length("text")
     cut = F.floor(n_chars / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - cut), F.substring("next_text", F.lit(1), cut))
     lined = lined.withColumn("row", F.row_number().over(numbered)).withColumn("edited", edited)
 
-    marks = fingerprint_texts(lined, ["block", "row"], ["text", "edited"]).withColumnsRenamed({"text": "marks", "edited": "edited_marks"})
+    names = {"text": "marks", "edited": "edited_marks", "next_text": "next_marks"}
+    marks = fingerprint_texts(lined, ["block", "row"], list(names)).withColumnsRenamed(names)
     facts = lined.select(
-        "block", "row", "doc_id", "place", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
+        "block", "row", "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
     )
     empty = F.array().cast("array<int>")
-    # Both sides lie by block.  With the row as a second key, all fingerprints would be shuffled for this join.
-    marks = marks.withColumnsRenamed({"block": "_block", "row": "_row"})
-    found = facts.join(marks, (F.col("block") == F.col("_block")) & (F.col("row") - F.col("_row") == 0), "left")
-    found = found.drop("_block", "_row", "row")
-    found = stored(found.withColumns({c: F.coalesce(c, empty) for c in ("marks", "edited_marks")}), "fingerprints")
-    return with_next(found, "marks", "next_marks").select(
+    found = facts.join(marks, ["block", "row"], "left").withColumns({c: F.coalesce(c, empty) for c in names.values()})
+    return found.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
