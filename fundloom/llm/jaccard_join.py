@@ -17,7 +17,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.components import connected_components
@@ -143,25 +143,21 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.where(100 * F.col("both") >= PERCENT * either).select("a", "b")
 
 
-def _least_shared() -> Column:
-    """Rare shingles that the sets of a pair must have in common, from their sizes.
+def link_sets(sets: DataFrame) -> DataFrame:
+    """Components (node, component) of alike ``sets`` (key, size, commonness, rare, codes); lone ones are left out.
 
-    Beyond its rarest shingles a set has one less than it must share.  What a pair shares is at most that, of the larger
-    set, and the rare shingles in common.
+    With shingles in one order, rarest first, two sets that share n shingles have one in common among the first
+    size - n + 1 of each.  How many they must share follows from both sizes, so only such places can join.
     """
-    both = F.ceil(PERCENT * (F.col("size") + F.col("other_size")) / (100 + PERCENT))
-    return F.greatest(F.lit(1), both - F.ceil(PERCENT * F.greatest("size", "other_size") / 100) + 1)
-
-
-def link_sets(sets: DataFrame) -> DataFrame:
-    """Components (node, component) of alike ``sets`` (key, size, commonness, rare, codes); lone ones are left out."""
-    facts = ["key", "size", "n_rare"]
-    rare = sets.select("key", "size", F.size("rare").alias("n_rare"), "commonness", F.explode("rare").alias("code"))
-    rare = stored(rare, "rare")
+    facts = ["key", "size", "place"]
+    unshared = F.col("size") - F.ceil(PERCENT * F.col("size") / 100) + 1 - F.size("rare")  # rarer ones that no other set has
+    rare = sets.select("key", "size", "commonness", unshared.alias("unshared"), F.posexplode("rare").alias("at", "code"))
+    rare = stored(rare.withColumn("place", F.col("at") + F.col("unshared")).drop("at", "unshared"), "rare")
+    must_share = F.ceil(PERCENT * (F.col("size") + F.col("other_size")) / (100 + PERCENT))
     can_match = (
         (F.col("key") != F.col("other"))
-        & (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size"))
-        & (F.least("n_rare", "other_n_rare") >= _least_shared())
+        & (F.col("place") <= F.col("size") - must_share)
+        & (F.col("other_place") <= F.col("other_size") - must_share)
     )
 
     lead = F.max(F.struct("commonness", *facts)).alias("lead")
@@ -178,8 +174,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     placed = stored(placed.join(apart.select("code"), "code", "left_semi"), "apart")
     others = placed.select("code", *[F.col(c).alias("other" if c == "key" else f"other_{c}") for c in [*facts, "component"]])
     pairs = placed.join(others, "code").where((F.col("key") < F.col("other")) & (F.col("component") != F.col("other_component")) & can_match)
-    pairs = pairs.groupBy("key", "other").agg(F.count(F.lit(1)).alias("shared"), F.first(_least_shared()).alias("least"))
-    pairs = pairs.where("shared >= least").select(F.col("key").alias("a"), F.col("other").alias("b"))
+    pairs = pairs.select(F.col("key").alias("a"), F.col("other").alias("b")).distinct()
     more = stored(_alike(pairs, sets), "alike")
     return components if more.isEmpty() else connected_components(links.union(more))
 
