@@ -108,7 +108,7 @@ def train_scorer(examples: pd.DataFrame, rounds: int = 150, rate: float = 0.5) -
     return LinearScorer(weights.astype(np.float32), float(extra[0]), float(extra[1]))
 
 
-def fit_quality(documents: DataFrame, *, sample_rows: int = 5000) -> LinearScorer:
+def fit_quality(documents: DataFrame, *, sample_rows: int = 3000) -> LinearScorer:
     """Learn a scorer from ``documents`` (doc_id, text) alone.
 
     The label model counts the votes on all documents.  The scorer trains on about ``sample_rows`` of them, picked by
