@@ -119,7 +119,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
             rows.append((doc_id, int(size[i]), digest, float(np.log(n).mean()), rare, packed))
         return arrow_table(SETS, rows)
 
-    blocks = texts.groupBy("block")
+    blocks = texts.groupBy("_block")
     answers = blocks.applyInArrow(ask, QUESTIONS).groupBy("bucket").applyInArrow(_count_documents, ANSWERS)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(choose, SETS.replace("longs", "array<long>"))
 

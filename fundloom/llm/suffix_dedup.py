@@ -212,17 +212,17 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             kept.append(block.data[low:high][~part].tobytes())
             removed.append(int(part.sum()))
             spans.append(len(_runs(part)[0]))
-        out = block.table.drop_columns(["block"])
+        out = block.table.drop_columns(["_block"])
         out = out.append_column("kept", pa.array(kept, pa.binary()))
         for name, values in (("n_bytes", np.diff(block.bounds)), ("n_removed", removed), ("n_spans", spans)):
             out = out.append_column(name, pa.array(values, pa.int64()))
         return out
 
-    blocks = texts.groupBy("block")
+    blocks = texts.groupBy("_block")
     answers = blocks.applyInArrow(ask, QUESTIONS).groupBy("bucket").applyInArrow(_answer, ANSWERS)
     edges = blocks.cogroup(answers.groupBy("block")).applyInArrow(find_edges, EDGES)
     repeats = edges.groupBy("part").applyInArrow(_merge, REPEATS)
-    schema = texts.drop("block").schema
+    schema = texts.drop("_block").schema
     for name, kind in added.items():
         schema = schema.add(name, kind)
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(cut, schema)

@@ -22,9 +22,9 @@ CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64) * np.uint
 
 
 def in_blocks(documents: DataFrame) -> DataFrame:
-    """Add ``block``, 128 consecutive ids, and make null texts empty."""
+    """Add ``_block``, 128 consecutive ids, and make null texts empty."""
     block: Column = F.shiftright(F.coalesce("doc_id", F.lit(LAST)), 7)
-    return documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("block", block)
+    return documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_block", block)
 
 
 def bucket_count(documents: DataFrame) -> int:

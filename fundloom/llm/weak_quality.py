@@ -91,7 +91,8 @@ def train_scorer(examples: pd.DataFrame, rounds: int = 150, rate: float = 0.5) -
     if examples.empty:
         return LinearScorer(np.zeros(BUCKETS), 0.0, 5.0)
     row = np.repeat(np.arange(len(examples)), examples["buckets"].str.len())
-    bucket, share = np.concatenate(examples["buckets"].to_numpy()), SCALE * np.concatenate(examples["shares"].to_numpy())
+    bucket = np.concatenate(examples["buckets"].to_numpy()).astype(np.int64)  # empty arrays come back as another type
+    share = SCALE * np.concatenate(examples["shares"].to_numpy())
     repeat, label = examples["repeat"].to_numpy(), examples["label"].to_numpy()
     dense = np.stack([repeat, np.ones(len(examples))])
     weights, extra = np.zeros(BUCKETS), np.zeros(2)
