@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.codes import open_end, share_class, unwild_key, unwild_text, wild_text
 from fundloom.operators import hierarchy as H
-from fundloom.session import materialize, small
+from fundloom.session import materialize
 
 EPS = 1e-7
 
@@ -57,7 +57,7 @@ RULE_STRUCT_FIELDS = ("priority", "area_rule_id", "ratio", "dyn", "sk_org", "man
 def standard_facts(df: DataFrame, products: DataFrame, cserial_col: str | None = "cserialno",
                    market_col: str | None = "marketioflag", cust_col: str = "dk_cust_type") -> DataFrame:
     """Add the fact columns the matcher reads (``f_*``) to trades, balances or lots."""
-    p = small(products.select(F.col("sk_product").alias("_p_prod"), F.col("product_type").alias("f_ptype")))
+    p = products.select(F.col("sk_product").alias("_p_prod"), F.col("product_type").alias("f_ptype"))
     out = df.join(p, F.col("sk_product") == F.col("_p_prod"), "left").drop("_p_prod")
     return out.select(
         "*",
@@ -88,11 +88,11 @@ def _node_pieces(df: DataFrame, node_col: str, timeline: DataFrame, tree: str, p
     Rows whose node is null keep one piece with a null path.  ``lo``/``hi``
     are the row's inclusive date range (equal for point facts).
     """
-    t = small(timeline.filter(F.col("dk_tree") == tree).select(
+    t = timeline.filter(F.col("dk_tree") == tree).select(
         F.col("sk_node").alias(f"{prefix}_n"), F.col("valid_from").alias(f"{prefix}_tf"),
         F.col("valid_to").alias(f"{prefix}_tt"), F.col("path").alias(f"{prefix}_path"),
         F.col("depth").alias(f"{prefix}_depth"), F.col("lval").alias(f"{prefix}_lval"),
-        F.col("rval").alias(f"{prefix}_rval")))
+        F.col("rval").alias(f"{prefix}_rval"))
     cond = (F.col(node_col) == F.col(f"{prefix}_n")) & (F.col(f"{prefix}_tf") <= F.col(hi)) & (
         F.col(f"{prefix}_tt") >= F.col(lo))
     j = df.join(t, cond, "left")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.warehouse import channel_nodes, root_key, unique_codes
-from fundloom.session import small
+
 
 FIELDS = ("agencyno", "requestno", "tradeaccount", "areacode", "netno", "capitalmode", "bk_region")
 PART_RE = r"^\$\$([A-Za-z_]+):([0-9]+),([0-9]+)$"
@@ -68,7 +68,7 @@ def candidates(rows: DataFrame, rules: DataFrame, date_col: str | None, gate_mar
     flag is not '9' only see '*' rules; rows with '9' skip '*' rules named 'S'.
     Rules named T_L or C_L are never candidates.
     """
-    r = small(parsed_rules(rules).filter(~F.col("rule_name").isin("T_L", "C_L")))
+    r = parsed_rules(rules).filter(~F.col("rule_name").isin("T_L", "C_L"))
     x = rows.withColumn("_ak", F.explode(F.array(F.col("agencyno"), F.lit("*"))))
     j = x.join(r, F.col("_ak") == F.col("r_agencyno"))
     if date_col is not None:
@@ -87,9 +87,9 @@ def resolve(rows: DataFrame, id_col: str, rules: DataFrame, org_tree: DataFrame,
     Output: id_col, sk_agency, ag_split_ruleno, channel_key, node_level.
     """
     nodes = unique_codes(channel_nodes(org_tree))
-    n = small(nodes.select(F.col("node_code").alias("_nc"), F.col("sk_node").alias("_nn"),
+    n = nodes.select(F.col("node_code").alias("_nc"), F.col("sk_node").alias("_nn"),
                            F.col("node_level").alias("_nl"), F.col("effective_from").alias("_nf"),
-                           F.col("effective_to").alias("_nt")))
+                           F.col("effective_to").alias("_nt"))
     c = candidates(rows, rules, validity_col)
     if extra_skip is not None:
         c = c.filter(~extra_skip)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.codes import trade_class
-from fundloom.session import small
+
 
 
 def dictionary(code_dict: DataFrame, dict_type: str) -> DataFrame:
@@ -28,7 +28,7 @@ def dictionary(code_dict: DataFrame, dict_type: str) -> DataFrame:
 def translate(df: DataFrame, code_dict: DataFrame, column: str, dict_type: str, out: str,
               system: str = "dk_system_of_sdata", with_trade_attrs: bool = False) -> DataFrame:
     """Add ``out``: the standard code of ``column``, '~value' on a miss, null for null."""
-    d = small(dictionary(code_dict, dict_type))
+    d = dictionary(code_dict, dict_type)
     value = F.trim(F.col(column))
     j = df.join(d, (F.col(system) == d["_sys"]) & (value == d["_src"]), "left")
     j = j.withColumn(out, F.when(F.col(column).isNull(), F.lit(None).cast("string"))
@@ -51,7 +51,7 @@ def typed_trades(trades: DataFrame, code_dict: DataFrame) -> DataFrame:
 
     Trades whose business code has no TRADE_TYPE row are dropped.
     """
-    d = small(dictionary(code_dict, "TRADE_TYPE"))
+    d = dictionary(code_dict, "TRADE_TYPE")
     j = trades.join(d, (F.col("dk_system_of_sdata") == d["_sys"]) & (F.col("business_code") == d["_src"]), "inner")
     return (j.withColumnRenamed("_code", "trade_type").withColumnRenamed("_dir", "shr_chg_dir")
             .withColumnRenamed("_rule", "income_rule").drop("_sys", "_src"))

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.codes import open_end
-from fundloom.session import cut_lineage, materialize
+from fundloom.session import materialize
 
 EARLIEST = "0001-01-01"
-MAX_DEPTH = 64
 
 
 def versions_of(org_tree: DataFrame, tree: str | None = None) -> DataFrame:
@@ -67,7 +66,7 @@ def snapshot_nodes(versions: DataFrame, as_of: str, root: int | None = None) ->
                     parent.alias("parent"), "node_level", "node_code", "node_name")
 
 
-def chains(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def chains(nodes: DataFrame) -> DataFrame:
     """Upward chain of every node within its epoch.
 
     Output: dk_tree, epoch_from, epoch_to, sk_node, parent, path (root first,
@@ -83,11 +82,11 @@ def chains(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         F.col("parent").alias("_up"), F.lit(False).alias("cyclic"))
     cur = materialize(cur)
     done = None
-    for i in range(max_depth + 1):
+    while True:
         finished = cur.filter(F.col("_up").isNull())
         done = finished if done is None else done.unionByName(finished)
         pending = cur.filter(F.col("_up").isNotNull())
-        if i == max_depth or pending.limit(1).count() == 0:
+        if pending.limit(1).count() == 0:
             break
         p = pending.alias("c").join(
             n.alias("n"),
@@ -103,7 +102,7 @@ def chains(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
             # an absent parent ends the chain (orphan); a repeated node ends it as a cycle
             F.when(grow, F.col("n.parent")).alias("_up"),
             loop.alias("cyclic"))
-        cur = cut_lineage(cur) if i % 4 == 3 else materialize(cur)
+        cur = materialize(cur)
     done = materialize(done)
     out = done.alias("d").join(
         nodes.select("dk_tree", "epoch_from", F.col("sk_node").alias("_top"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.codes import share_class
 from fundloom.functions.dates import previous_workday
-from fundloom.session import small
+
 
 
 def latest_nav(nav: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def daily_holdings(balances: DataFrame, nav: DataFrame, products: DataFrame, w1:
     join has no range condition and a popular product is no hot spot.
     """
     lo, hi = holding_window(w1, w2, whole_months)
-    p = small(products.select(F.col("sk_product").alias("_pp"), "product_type", "maturity_date"))
+    p = products.select(F.col("sk_product").alias("_pp"), "product_type", "maturity_date")
     b = balances.filter(F.col("shares") > 0).join(p, F.col("sk_product") == F.col("_pp"), "left").drop("_pp")
     last = F.date_sub(F.col("effective_to"), 1)
     fixed_term = F.col("product_type").isin("02", "03")
@@ -51,7 +51,7 @@ def daily_holdings(balances: DataFrame, nav: DataFrame, products: DataFrame, w1:
     n = latest_nav(nav).filter(F.col("net_value").isNotNull()).select(
         F.col("sk_product").alias("_np"), F.col("ta_nav_date").alias("_nd"), "net_value")
     n = n.filter((F.col("_nd") >= lo) & (F.col("_nd") <= hi))
-    j = b.join(small(n), (F.col("sk_product") == F.col("_np")) & (F.col("nav_date") == F.col("_nd")))
+    j = b.join(n, (F.col("sk_product") == F.col("_np")) & (F.col("nav_date") == F.col("_nd")))
     return j.select("shr_chg_serialno", "nav_date", "sk_tradeacco_reg", "sk_product", "shares", "net_value",
                     F.bround(F.col("shares") * F.col("net_value"), 2).cast("decimal(21,2)").alias("market_value"),
                     "sk_invpty", "agencyno", "product_type")
@@ -70,9 +70,9 @@ def version_problems(balances: DataFrame) -> DataFrame:
 
 def batch_select(balances: DataFrame, w1: str, w2: str, load_type: str = "A",
                  serials: list[int] | None = None) -> DataFrame:
-    """Holding versions a batch attribution run covers."""
-    if serials:
-        return balances.filter(F.col("shr_chg_serialno").isin(*serials))
+    """Holding versions a batch attribution run covers: those in ``serials`` if given, even if it is empty."""
+    if serials is not None:
+        return balances.filter(F.col("shr_chg_serialno").isin(serials))
     lo, hi = F.lit(w1).cast("date"), F.lit(w2).cast("date")
     keep = F.col("effective_from").between(lo, hi) | F.col("effective_to").between(lo, hi)
     if load_type == "A":

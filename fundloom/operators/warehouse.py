@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.codes import DIVIDEND_TYPE, yyyymm
 from fundloom.operators import hierarchy as H
-from fundloom.session import small
+
 
 
 def dedup_staging(staged: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def unique_codes(nodes: DataFrame) -> DataFrame:
 
 def lookup_code(df: DataFrame, code: F.Column, date: F.Column, nodes: DataFrame, out: str) -> DataFrame:
     """Add ``out``: the node whose code equals ``code`` and is valid on ``date``."""
-    n = small(unique_codes(nodes).select(
+    n = unique_codes(nodes).select(
         F.col("node_code").alias("_lc"), F.col("sk_node").alias(out),
-        F.col("effective_from").alias("_lf"), F.col("effective_to").alias("_lt")))
+        F.col("effective_from").alias("_lf"), F.col("effective_to").alias("_lt"))
     tagged = df.withColumn("_lk", code).withColumn("_ld", date)
     j = tagged.join(n, (F.col("_lk") == F.col("_lc")) & (F.col("_ld") >= F.col("_lf")) & (F.col("_ld") <= F.col("_lt")), "left")
     return j.drop("_lk", "_ld", "_lc", "_lf", "_lt")
@@ -99,7 +99,7 @@ def dividend_rows(translated: DataFrame, filled_accounts: DataFrame) -> DataFram
 
 def conform_trades(translated: DataFrame, products: DataFrame) -> DataFrame:
     """The conformed trade fact: known products only, keys -1 for unknown, month key."""
-    p = small(products.select(F.col("sk_product").alias("_pp")))
+    p = products.select(F.col("sk_product").alias("_pp"))
     t = translated.join(p, F.col("sk_product") == F.col("_pp"), "left_semi")
     return t.select(
         "trd_st_trx_serialno", "dk_system_of_sdata", yyyymm(F.col("ta_cfm_date")).alias("month"),

@@ -12,7 +12,7 @@ from fundloom.operators import codes as C
 from fundloom.operators import customers as CU
 from fundloom.operators import hierarchy as H
 from fundloom.operators.holdings import daily_holdings
-from fundloom.session import small
+
 from fundloom.sources.tables import Warehouse
 
 FULL_WINDOW = ("2019-01-01", "2023-12-31")
@@ -25,7 +25,7 @@ def _idno_regions(w: Warehouse) -> DataFrame:
         F.substring("bk_rg_split_code", 1, 4).alias("_p4"), "sk_region", F.col("effective_from").alias("_rf"),
         F.col("effective_to").alias("_rt"))
     inv = w.investors.select("sk_invpty", F.substring("idno", 1, 4).alias("_p4"))
-    return inv.join(small(r), "_p4").drop("_p4")
+    return inv.join(r, "_p4").drop("_p4")
 
 
 def segments_daily(w: Warehouse, window: tuple[str, str]) -> DataFrame:
@@ -41,9 +41,9 @@ def segments_daily(w: Warehouse, window: tuple[str, str]) -> DataFrame:
     reg = owners.select("_o", "_d").join(cand, (F.col("_o") == F.col("sk_invpty")) & (F.col("_d") >= F.col("_rf"))
                                          & (F.col("_d") <= F.col("_rt"))).groupBy("_o", "_d").agg(
         F.min("sk_region").alias("_node"))
-    tl = small(H.node_timeline(H.epoch_chains(w.org_tree, ["REGION"])).filter("present").select(
+    tl = H.node_timeline(H.epoch_chains(w.org_tree, ["REGION"])).filter("present").select(
         F.col("sk_node").alias("_n"), F.col("valid_from").alias("_nf"), F.col("valid_to").alias("_nt"),
-        F.col("path").alias("_path"), F.col("levels").alias("_levels")))
+        F.col("path").alias("_path"), F.col("levels").alias("_levels"))
     reg = reg.join(tl, (F.col("_node") == F.col("_n")) & (F.col("_d") >= F.col("_nf")) & (F.col("_d") <= F.col("_nt")), "left")
     idx = F.array_position("_levels", 2)
     reg = reg.select("_o", "_d", F.when(idx > 0, F.element_at("_path", idx.cast("int"))).alias("_home"))
@@ -86,15 +86,15 @@ def holdings_by_segment_all_channels(spark: SparkSession, base: str, window: tup
 
 
 def write_segments(df: DataFrame, target: str) -> None:
-    """Write by month, replacing the window's months."""
-    (df.withColumn("month", (F.year("nav_date") * 100 + F.month("nav_date")).cast("int")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
+    """Write by day; a rerun replaces the days that ``df`` has and no others."""
+    (df.repartition("nav_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("nav_date").parquet(target))
 
 
 def _purchases(w: Warehouse, lo: str | None = None, hi: str | None = None, before: str | None = None) -> DataFrame:
     t = C.translate(w.successful_trades(), w.code_dict, "business_code", "TRADE_TYPE", "trade_type").filter(
         F.col("trade_type").isin(*PURCHASE_TYPES))
-    p = small(w.fund_products.filter(F.col("product_type").isin(*SEGMENT_TYPES)).select(F.col("sk_product").alias("_p")))
+    p = w.fund_products.filter(F.col("product_type").isin(*SEGMENT_TYPES)).select(F.col("sk_product").alias("_p"))
     t = t.join(p, F.col("sk_product") == F.col("_p"), "left_semi")
     if lo is not None:
         t = t.filter(F.col("ta_cfm_date") >= F.lit(lo).cast("date"))

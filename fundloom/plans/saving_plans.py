@@ -128,7 +128,8 @@ def plan_replay_window(spark: SparkSession, base: str, window: tuple[str, str] =
     i = _instalments(w)
     day_before = (date.fromisoformat(window[0]) - timedelta(days=1)).isoformat()
     stored = P.infer(i.filter(F.col("ta_cfm_date") < start), gap_months, day_before, key)
-    kept = stored.filter(F.col("close_date").isNotNull() & (F.col("close_date") < start) & (F.col("first_date") < start))
+    # A plan closes on the last workday of its deadline's month; an instalment up to the month's end still counts.
+    kept = stored.filter(F.col("close_date").isNotNull() & (F.last_day("close_date") < start) & (F.col("first_date") < start))
     last_kept = kept.groupBy(*key).agg(F.max("plan_no").alias("_kept"), F.max("last_date").alias("_kept_last"))
     lk = last_kept.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_kept", "_kept_last")
     cond = None

@@ -13,7 +13,7 @@ from fundloom.operators import codes as C
 from fundloom.operators import hierarchy as H
 from fundloom.operators import holdings as HD
 from fundloom.operators import warehouse as WH
-from fundloom.session import checkpoint_root, small
+from fundloom.session import checkpoint_root
 from fundloom.sources.tables import Warehouse
 
 FULL_WINDOW = ("2019-01-01", "2023-12-31")
@@ -100,10 +100,10 @@ def flat_trade_load(spark: SparkSession, base: str, months: tuple[str, str] = FU
                        "business_code", "TRADE_TYPE", "_tt", with_trade_attrs=True).select(
         F.col("trd_st_trx_serialno").alias("_s"), "shr_chg_dir")
     inv = w.investors.select(F.col("sk_invpty").alias("_i"), F.col("dk_cust_type").alias("cust_type"), "dk_id_type")
-    prod = small(w.fund_products.select(F.col("sk_product").alias("_p"), "product_type", "currency"))
-    nodes = small(H.versions_of(w.org_tree, "CHANNEL").select(
+    prod = w.fund_products.select(F.col("sk_product").alias("_p"), "product_type", "currency")
+    nodes = H.versions_of(w.org_tree, "CHANNEL").select(
         F.col("sk_node").alias("_n"), F.col("node_name").alias("agency_name"),
-        F.col("effective_from").alias("_nf"), F.col("effective_to").alias("_nt")))
+        F.col("effective_from").alias("_nf"), F.col("effective_to").alias("_nt"))
     j = (f.join(inv, F.col("sk_invpty") == F.col("_i"), "left")
          .join(prod, F.col("sk_product") == F.col("_p"), "left")
          .join(dirs, F.col("trd_st_trx_serialno") == F.col("_s"), "left")
@@ -149,9 +149,9 @@ def daily_holdings_load(spark: SparkSession, base: str, window: tuple[str, str]
 
 
 def write_daily_holdings(df: DataFrame, target: str) -> None:
-    """Write by month; a rerun replaces the window's months only."""
-    (df.withColumn("month", yyyymm(F.col("nav_date"))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
+    """Write by day; a rerun replaces the days that ``df`` has and no others."""
+    (df.repartition("nav_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("nav_date").parquet(target))
 
 
 def flat_holdings_load(spark: SparkSession, base: str, window: tuple[str, str] = FULL_WINDOW,
@@ -161,7 +161,7 @@ def flat_holdings_load(spark: SparkSession, base: str, window: tuple[str, str] =
     d = HD.daily_holdings(w.share_balances, w.fund_nav, w.fund_products, *window, whole_months=whole_months)
     acct = w.trade_accounts.select(F.col("sk_tradeacco_reg").alias("_a"), F.col("sk_invpty").alias("owner"))
     inv = w.investors.select(F.col("sk_invpty").alias("_i"), F.col("dk_cust_type").alias("cust_type"))
-    prod = small(w.fund_products.select(F.col("sk_product").alias("_p"), F.col("product_type").alias("_ptype"), "currency"))
+    prod = w.fund_products.select(F.col("sk_product").alias("_p"), F.col("product_type").alias("_ptype"), "currency")
     j = (d.join(acct, F.col("sk_tradeacco_reg") == F.col("_a"), "left")
          .join(inv, F.col("owner") == F.col("_i"), "left")
          .join(prod, F.col("sk_product") == F.col("_p"), "left"))
@@ -215,7 +215,7 @@ def region_roll_to_level(spark: SparkSession, base: str, level: int = 2, keep: l
     w = Warehouse(spark, base)
     tl = H.node_timeline(H.epoch_chains(w.org_tree, ["REGION"]))
     t = w.trades().select("trd_st_trx_serialno", "sk_region", "ta_cfm_date")
-    return H.roll_to_level(t, "sk_region", "ta_cfm_date", small(tl), level, keep).select(
+    return H.roll_to_level(t, "sk_region", "ta_cfm_date", tl, level, keep).select(
         "trd_st_trx_serialno", "sk_region", "rolled")
 
 
@@ -272,7 +272,7 @@ def approx_trade_amount_quantiles(spark: SparkSession, base: str, accuracy: int
     rank error is at most n / accuracy.
     """
     w = Warehouse(spark, base)
-    p = small(w.fund_products.select(F.col("sk_product").alias("_p"), "product_type"))
+    p = w.fund_products.select(F.col("sk_product").alias("_p"), "product_type")
     t = _purchases(w).join(p, F.col("sk_product") == F.col("_p"), "left")
     q = F.percentile_approx(F.col("confirm_balance").cast("double"), [0.5, 0.9, 0.99], accuracy)
     g = t.groupBy("product_type", month_start(F.col("ta_cfm_date")).alias("month")).agg(

@@ -5,23 +5,6 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension-sized inputs (rules, trees, dictionaries, calendars) are broadcast
-# only when a row count proves them small; beyond this they go through a
-# shuffle join instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``broadcast(df)`` when ``df`` has at most ``limit`` rows, else ``df``.
-
-    The count runs one cheap job over a dimension table; callers use this only
-    for inputs that are dimension-sized by nature, so the check protects the
-    executors when a dimension turns out larger than expected.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -28,12 +28,11 @@ def _batch_writer(sink: str, fn):
     return write
 
 
-def trade_split_stream(spark: SparkSession, base: str, landing: str, sink: str, checkpoint: str,
-                       dedup_delay: str = "1 day"):
+def trade_split_stream(spark: SparkSession, base: str, landing: str, sink: str, checkpoint: str):
     """Attribute confirmations arriving in ``landing`` (parquet files of fund_trades rows).
 
-    Repeated serials are dropped within the watermark on ``load_time`` (copies
-    of a confirmation are identical, load time included); rules, trees and
+    Repeated serials are dropped however late they come: the stream's state
+    keeps every serial, so no delayed file loses trades; rules, trees and
     products are static inputs prepared once.
     """
     w = Warehouse(spark, base)
@@ -42,8 +41,7 @@ def trade_split_stream(spark: SparkSession, base: str, landing: str, sink: str,
     products = materialize(w.fund_products)
     schema = w.fund_trades.schema
     stream = (spark.readStream.schema(schema).parquet(landing)
-              .withWatermark("load_time", dedup_delay)
-              .dropDuplicatesWithinWatermark(["trd_st_trx_serialno"]))
+              .dropDuplicates(["trd_st_trx_serialno"]))
 
     def split(batch: DataFrame) -> DataFrame:
         t = batch.filter(F.col("dk_saletran_status") == "0000")
@@ -58,7 +56,7 @@ def trade_split_stream(spark: SparkSession, base: str, landing: str, sink: str,
 
 
 def daily_channel_sales_stream(spark: SparkSession, base: str, landing: str, sink: str, checkpoint: str,
-                               lateness_days: int = 30, dedup_delay: str = "1 day"):
+                               lateness_days: int = 30):
     """Running daily purchase totals per distributor, rejecting rows loaded too late.
 
     A row counts when ``load_time`` is before midnight starting day
@@ -70,8 +68,7 @@ def daily_channel_sales_stream(spark: SparkSession, base: str, landing: str, sin
     code_dict = materialize(w.code_dict)
     schema = w.fund_trades.schema
     s = (spark.readStream.schema(schema).parquet(landing)
-         .withWatermark("load_time", dedup_delay)
-         .dropDuplicatesWithinWatermark(["trd_st_trx_serialno"]))
+         .dropDuplicates(["trd_st_trx_serialno"]))
     s = translate(s.filter(F.col("dk_saletran_status") == "0000"), code_dict, "business_code", "TRADE_TYPE",
                   "trade_type").filter(F.col("trade_type").isin(*PURCHASE_TYPES))
     deadline = F.date_add(F.col("ta_cfm_date"), lateness_days + 1).cast("timestamp")
