@@ -7,60 +7,77 @@ import numpy as np
 SHARD_SYMBOLS = 1 << 16
 
 
-def shard_transform(symbols: np.ndarray, string_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffix array, transform and step back of strings that each end in symbol 0.
-
-    The transform holds the symbol before each sorted suffix, and the step back the place of the suffix that it begins.
+def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order and ranks of the suffixes of strings that each end in symbol 0.
 
     An end mark sorts before all other symbols, and the mark of an earlier string before that of a later one, so no two
-    suffixes are equal.  Ranks by 1, 2, 4, ... symbols are made until every suffix has its own.
+    suffixes are equal.  They are sorted by 8 symbols, then those still level by 16, 32, ... symbols.
     """
     n = len(symbols)
-    ends = symbols == 0
-    rank = np.where(ends, string_of - string_of[0], symbols.astype(np.int64) + (string_of[-1] - string_of[0]))
-    step = 1
-    while True:
-        ahead = np.zeros(n, np.int64)
-        ahead[:-step] = rank[step:] + 1
-        key = rank * (int(ahead.max()) + 1) + ahead
-        order = np.argsort(key, kind="stable")
-        changed = np.empty(n, np.int64)
-        changed[0] = 0
-        np.not_equal(key[order[1:]], key[order[:-1]], out=changed[1:], casting="unsafe")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(changed)
+    places = np.arange(n)
+    ends = np.flatnonzero(symbols == 0)
+    left = ends[np.searchsorted(ends, places)] - places
+    padded = np.r_[symbols, np.zeros(8, np.uint8)].astype(np.uint64)
+    head = np.zeros(n, np.uint64)
+    for i in range(8):
+        head = head << np.uint64(8) | np.where(i < left, padded[i : i + n], np.uint64(0))
+    order = np.argsort(head, kind="stable")
+    new = np.r_[True, np.diff(head[order]) != 0] | (left[order] < 8)
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(new, places, 0))
+    step = 8
+    while len(level := np.flatnonzero(~(new & np.r_[new[1:], True]))):
+        part = order[level]
+        key = rank[part] * n + rank[part + step]
+        by_key = np.argsort(key)
+        part, key = part[by_key], key[by_key]
+        order[level], new[level] = part, np.r_[True, np.diff(key) != 0]
+        rank[part] = np.maximum.accumulate(np.where(new[level], level, 0))
         step *= 2
-        if rank[order[-1]] == n - 1 or step >= n:
-            break
-    previous = symbols[order - 1]
-    previous[order == 0] = 0
-    return order, previous, rank[order - 1]
+    return order, rank
+
+
+def shard_transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffix array, transform and step back of strings that each end in symbol 0.
+
+    The transform holds the two symbols before each sorted suffix, and the step back the place of the suffix that they
+    begin.  What follows an end mark has no part in the order, so a pair that begins with one is 0.
+    """
+    order, rank = sort_suffixes(symbols)
+    start = (order - 2) % len(symbols)
+    first = symbols[start].astype(np.uint16)
+    return order, np.where(first > 0, first << 8 | symbols[order - 1], 0).astype(np.uint16), rank[start]
 
 
 def merge_transforms(transforms: list[np.ndarray], steps: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave sorted shards without sorting their suffixes again (Holt and McMillan 2014).
 
-    One pass lets every suffix pull the one that starts a symbol earlier into that symbol's bucket, in the present order.
-    The order of a shard's own suffixes never changes, and after k passes the whole is right for k symbols.  Returns for
-    each merged place, after ``length`` passes, which of the joined shards' suffixes is there, and the number of its
-    interval: the suffixes with the same first ``length`` symbols.
+    One pass lets every suffix pull the one that starts a pair of symbols earlier into that pair's bucket, in the present
+    order.  The order of a shard's own suffixes never changes, and after k passes the whole is right for 2k symbols.
+    Returns for each merged place, when it is right for ``length`` symbols (an even number), which of the joined shards'
+    suffixes is there, and the number of its interval: the suffixes with the same first ``length`` symbols.
     """
     sizes = np.array([len(t) for t in transforms])
     offsets = np.cumsum(sizes) - sizes
-    symbols = np.concatenate(transforms)
+    pairs = np.concatenate(transforms)
     back = np.concatenate([s + o for s, o in zip(steps, offsets, strict=True)]).astype(np.int32)
-    end_marks = np.concatenate([o + np.arange(np.count_nonzero(t == 0)) for t, o in zip(transforms, offsets, strict=True)])
-    place, interval = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
-    new = np.zeros(len(symbols), bool)
-    for _ in range(length):
-        before = symbols[place]
-        pulled = np.argsort(before, kind="stable")
-        symbol, old = before[pulled], interval[pulled]
+    # Each pass fills the same buckets.  Suffixes of less than two symbols keep the order of their strings in them.
+    buckets = np.sort(pairs, kind="stable")
+    short = (buckets & 255) == 0
+    begins = np.concatenate([np.sort(t, kind="stable") for t in transforms])
+    short_places = np.flatnonzero((begins & 255) == 0)
+    short_places = short_places[np.argsort(begins[short_places], kind="stable")]
+    edge = short | np.r_[False, buckets[1:] != buckets[:-1]]
+    edge[0] = False
+
+    place, interval = np.arange(len(pairs), dtype=np.int32), np.zeros(len(pairs), np.int32)
+    new = np.zeros(len(pairs), bool)
+    for _ in range(length // 2):
+        pulled = np.argsort(pairs[place], kind="stable")
+        old = interval[pulled]
         np.not_equal(old[1:], old[:-1], out=new[1:])
-        new[: len(end_marks)] = False
-        new[1:] |= symbol[1:] != symbol[:-1]
-        place, interval = back[place[pulled]], np.cumsum(new, dtype=np.int32)
-        place[: len(end_marks)] = end_marks
+        place, interval = back[place[pulled]], np.cumsum(new | edge, dtype=np.int32)
+        place[short] = short_places
     return place, interval
 
 
@@ -78,7 +95,7 @@ def repeated_windows(strings: list[bytes], owners: np.ndarray, length: int) -> t
     suffixes, transforms, steps = [], [], []
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         at, to = starts[low], starts[high - 1] + sizes[high - 1]
-        order, transform, step = shard_transform(symbols[at:to], string_of[at:to])
+        order, transform, step = shard_transform(symbols[at:to])
         suffixes.append(order + at)
         transforms.append(transform)
         steps.append(step)
