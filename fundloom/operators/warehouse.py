@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.codes import DIVIDEND_TYPE, yyyymm
@@ -25,13 +25,19 @@ def channel_nodes(org_tree: DataFrame) -> DataFrame:
 
 
 def unique_codes(nodes: DataFrame) -> DataFrame:
-    """Node versions by code, dropping a version when a smaller node id holds the
-    same code on an overlapping range, so that a dated code lookup hits at most
-    one node."""
-    a, b = nodes.alias("a"), nodes.alias("b")
-    clash = (F.col("a.node_code") == F.col("b.node_code")) & (F.col("b.sk_node") < F.col("a.sk_node")) & (
-        F.col("b.effective_from") <= F.col("a.effective_to")) & (F.col("b.effective_to") >= F.col("a.effective_from"))
-    return a.join(b, clash, "left_anti")
+    """Node versions by code, cut so that a dated code lookup hits at most one node.
+
+    Where nodes hold the same code on the same day, the smallest node id has
+    it; the others keep the days that they hold alone.
+    """
+    edges = nodes.select("node_code", F.explode(F.array(
+        "effective_from", F.date_add("effective_to", 1))).alias("_from")).distinct()
+    by_code = Window.partitionBy("node_code").orderBy("_from")
+    pieces = edges.withColumn("_to", F.date_sub(F.lead("_from").over(by_code), 1)).filter(F.col("_to").isNotNull())
+    held = pieces.join(nodes, "node_code").filter(
+        (F.col("effective_from") <= F.col("_from")) & (F.col("effective_to") >= F.col("_to")))
+    first = held.groupBy("node_code", "_from", "_to").agg(F.min(F.struct("sk_node", "node_name", "node_level")).alias("_n"))
+    return first.select("node_code", "_n.*", F.col("_from").alias("effective_from"), F.col("_to").alias("effective_to"))
 
 
 def lookup_code(df: DataFrame, code: F.Column, date: F.Column, nodes: DataFrame, out: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.session import read_stored
 from fundloom.sources import feeds as FD
 from fundloom.sources.tables import Warehouse
 
@@ -73,11 +74,9 @@ def feed_records_all(spark: SparkSession, base: str, charset: str = CHARSET) ->
 
 def append_new_files(spark: SparkSession, files: DataFrame, target: str, charset: str = CHARSET) -> None:
     """Add the rows of files not yet in ``target``; files already ingested are not reread."""
-    try:
-        seen = spark.read.parquet(target).select("path").distinct()
-        files = files.join(seen, "path", "left_anti")
-    except Exception:
-        pass
+    stored = read_stored(spark, target)
+    if stored is not None:
+        files = files.join(stored.select("path").distinct(), "path", "left_anti")
     records(files, charset).write.mode("append").parquet(target)
 
 

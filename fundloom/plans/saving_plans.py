@@ -51,9 +51,10 @@ def build(spark: SparkSession, base: str, gap_months: int = 3, as_of: str = AS_O
     return P.terms(ev.unionByName(gp))
 
 
-def plan_build(spark: SparkSession, base: str) -> DataFrame:
+def plan_build(spark: SparkSession, base: str, gap_months: int = 3, as_of: str = AS_OF,
+               explicit: tuple[str, ...] = P.EXPLICIT_DISTRIBUTORS) -> DataFrame:
     """The plan table: event-built plans for explicit distributors, gap-inferred for the rest."""
-    return build(spark, base).select(*P.PLAN_KEY, "plan_no", "agencyno", "first_date", "close_date", "amount",
+    return build(spark, base, gap_months, as_of, explicit).select(*P.PLAN_KEY, "plan_no", "agencyno", "first_date", "close_date", "amount",
                                      "last_date", "instalments", "term", "protocol_end_date", "source")
 
 

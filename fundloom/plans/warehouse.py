@@ -7,8 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.codes import month_start, share_class, yyyymm
-from fundloom.functions.dates import date_to_int
+from fundloom.functions.codes import month_start, yyyymm
 from fundloom.operators import codes as C
 from fundloom.operators import hierarchy as H
 from fundloom.operators import holdings as HD
@@ -279,11 +278,3 @@ def approx_trade_amount_quantiles(spark: SparkSession, base: str, accuracy: int
         F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return g.select("product_type", "month", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
-
-
-def balances_by_position_class(balances: DataFrame) -> DataFrame:
-    return balances.withColumn("share_class", share_class("dk_share_type"))
-
-
-def trade_month_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("sk_date", date_to_int(F.col("ta_cfm_date")))

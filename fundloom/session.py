@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,22 +33,22 @@ def allow_legacy_charsets(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table to the checkpoint folder and read it back.
+    """Write a derived table to the checkpoint folder and read it back.
 
-    Used for dimension-sized results (tree chains, rule pieces) that several
-    joins of one job reuse: they are computed once, later plans start from the
-    stored rows (so plans stay short), and the reliable checkpoint survives
-    the loss of an executor.
+    Used for results that several joins of one job reuse (tree chains, rule
+    pieces) and for each round of a loop: they are computed once, later plans
+    start from the stored rows (so plans stay short), and the reliable
+    checkpoint survives the loss of an executor.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write an intermediate result of an iterative job to the checkpoint folder.
-
-    Each round of a loop starts from the stored rows, so plans stay short and a
-    lost executor does not replay earlier rounds.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there yet; other faults are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
