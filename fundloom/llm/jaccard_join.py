@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.components import connected_components
-from fundloom.llm.tables import stored
+from fundloom.llm.tables import spread_join, stored
 from fundloom.llm.text_blocks import CODES, Block, arrow_table, bucket_count, by_bucket, in_blocks, mix, powers
 
 WORDS = 5
@@ -190,11 +190,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     found = stored(shingle_sets(documents), "sets")
     columns = [F.first(c).alias(c) for c in ("size", "commonness", "rare", "codes")]
     sets = stored(found.where(F.col("key").isNotNull()).groupBy("key").agg(*columns), "distinct-sets")
-    components = link_sets(sets)
-    placed = found.select("doc_id", "size", "key").join(components, F.col("key") == F.col("node"), "left")
+    components = link_sets(sets).withColumnRenamed("node", "key")
+    alone = found.where(F.col("key").isNull()).select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    placed = spread_join(found.where(F.col("key").isNotNull()).select("doc_id", "size", "key"), components, "key", by="doc_id")
     placed = placed.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "key").alias("component"))
-    least = placed.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("least"))
-    return placed.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return alone.union(spread_join(placed, least, "component", by="doc_id").select(alone.columns))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

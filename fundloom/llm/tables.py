@@ -36,3 +36,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread_join(rows: DataFrame, facts: DataFrame, key: str, *, by: str, tasks: int = 16) -> DataFrame:
+    """Left join of ``rows`` with ``facts``, which has one narrow row for each ``key``.
+
+    The rows of one key are dealt to several tasks by their column ``by``, as one key may hold a large share of them.
+    """
+    dealt = rows.withColumn("_task", F.pmod(F.xxhash64(by), F.lit(tasks)))
+    copies = facts.withColumn("_task", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))))
+    return dealt.join(copies, [key, "_task"], "left").drop("_task")
