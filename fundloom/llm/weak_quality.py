@@ -152,13 +152,13 @@ def good_probability(scorer: LinearScorer, text: Column) -> Column:
     return score(text)
 
 
-def classify_quality(documents: DataFrame, *, threshold: float = 0.3) -> DataFrame:
+def classify_quality(documents: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """Return doc_id, ``quality`` and ``kept`` (``quality`` reaches ``threshold``) for each row of ``documents``."""
     scorer = fit_quality(documents)
     scored = documents.select("doc_id", good_probability(scorer, F.col("text")).alias("quality"))
     return scored.withColumn("kept", F.col("quality") >= threshold)
 
 
-def drop_bad(documents: DataFrame, *, threshold: float = 0.3) -> DataFrame:
+def drop_bad(documents: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """``documents`` with all their columns, without those whose ``quality`` is below ``threshold``."""
     return documents.where(good_probability(fit_quality(documents), F.col("text")) >= threshold)
