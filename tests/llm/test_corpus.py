@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -146,6 +148,35 @@ def test_fingerprints_measure_weighted_overlap(documents, texts, empty):
     assert fingerprints.compare_edits(empty).count() == 0
 
 
+def test_domain_scores_follow_full_counts(spark, monkeypatch):
+    monkeypatch.setattr(domain_score, "BLOCK_BYTES", 100_000)
+    rows = [(i, prose(i, 400) + " Same pair", i % 3 == 0) for i in range(400)] + [(None, "same pair", False)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, target boolean").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)))
+    texts = [(r.doc_id, r.text.lower().split(), r.target, r.half) for r in table.collect()]
+    names = {w for _, words, _, _ in texts for w in words}
+    assert len(names) > 100_000
+    models = {}
+    for half in (0, 1):
+        for kind in (True, False):
+            chosen = [words for _, words, target, h in texts if h == half and (target or not kind)]
+            models[half, kind] = Counter(x for words in chosen for x in [*words, *zip([None, *words], words, strict=False)])
+    size = {k: sum(n for x, n in m.items() if isinstance(x, str)) for k, m in models.items()}
+
+    def loss(words: list[str], half: int, kind: bool) -> float:
+        model, scale = models[half, kind], size[half, True] / size[half, kind]
+        bits = 0.0
+        for before, word in zip([None, *words], words, strict=False):
+            pair, alone = model[before, word] * scale, (model[word] * scale + 1) / (size[half, True] + len(names) + 1)
+            bits -= math.log2((pair + 20 * alone) / (max(pair, model[before] * scale if before else 0) + 20))
+        return bits / len(words)
+
+    found = {r.doc_id: r for r in domain_score.score_domain(table, table.where("target")).collect()}
+    assert len(found) == len(texts)
+    for doc_id, words, _, half in texts:
+        wanted = loss(words, 1 - half, True), loss(words, 1 - half, False)
+        assert (found[doc_id].target_loss, found[doc_id].background_loss) == pytest.approx(wanted)
+
+
 def test_text_counts_include_the_first_repeat():
     text = "a b c d e\nx # a b c d e\na b c d e"
     assert describe(text)[:5] == (17, 17, 1, 1, 15)
