@@ -17,11 +17,11 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.components import connected_components
-from fundloom.llm.tables import spread_join, stored
+from fundloom.llm.tables import spread_join, stored, with_row_keys
 from fundloom.llm.text_blocks import CODES, Block, arrow_table, bucket_count, by_bucket, in_blocks, mix, powers
 
 WORDS = 5
@@ -199,14 +199,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with all their columns, one row of each group: that with the smallest doc_id.
+    """``documents`` with all their columns, one row of each group: that with the smallest doc_id, null being the last.
 
-    Of rows that repeat that id, the first by text stays.  Documents without words have no group and all stay, and so
-    do rows without an id.
+    Rows are told apart by themselves, not by their ids: different texts under one id all stay, and rows without an id
+    are grouped like others.  Documents without words have no group and all stay.
     """
-    groups = near_duplicate_groups(documents)
-    leaves = groups.where((F.col("doc_id") != F.col("component_id")) & (F.col("n_shingles") > 0))
-    rest = documents.join(leaves.select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = Window.partitionBy("doc_id").orderBy("text")
-    kept = F.col("doc_id").isNull() | (F.length(F.trim("text")) == 0) | F.col("text").isNull() | (F.col("_copy") == 1)
-    return rest.withColumn("_copy", F.row_number().over(repeated)).where(kept).drop("_copy")
+    rows = with_row_keys(documents, "rows")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    ranked = rows.select("_row", order.alias("rank")).join(groups, "_row")
+    first = ranked.groupBy("component_id").agg(F.min("rank").alias("rank")).select("rank._row")
+    return rows.join(first, "_row", "left_semi").select(documents.columns)

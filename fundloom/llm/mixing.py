@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.llm.tables import stored, word_count
+from fundloom.llm.tables import stored, with_row_keys, word_count
 
 SHARD_DOCUMENTS = 20_000
 
@@ -108,13 +108,14 @@ def mix_sources(
 def draw_mix(documents: DataFrame) -> DataFrame:
     """``documents`` with all their columns, each as often as the mix takes it: not at all, once or twice.
 
-    A document that the mix takes in part, at most one in a shard, is rounded.  Documents without words stay out.
+    A document that the mix takes in part, at most one in a shard, is rounded.  Documents without words stay out.  Each
+    row is drawn for itself, also if it has no id or shares it.
     """
-    taken = mix_sources(documents).groupBy("doc_id").agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
-    times = F.round(F.col("_taken") / F.greatest("_size", F.lit(1))).cast("int")
+    rows = with_row_keys(documents, "rows")
+    taken = mix_sources(rows.withColumn("doc_id", F.col("_row")))
+    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     return (
-        documents.join(taken, "doc_id")
-        .withColumn("_times", F.explode(F.array_repeat(F.lit(1), times)))
-        .drop("_taken", "_size", "_times")
+        rows.join(taken.select(F.col("doc_id").alias("_row"), times.alias("_times")), "_row")
+        .withColumn("_time", F.explode(F.array_repeat(F.lit(1), F.col("_times"))))
         .select(documents.columns)
     )

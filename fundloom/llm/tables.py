@@ -38,6 +38,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` with ``_row``, a number of each row's own: ids may be missing or stand for several texts."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), label)
+
+
 def spread_join(rows: DataFrame, facts: DataFrame, key: str, *, by: str, tasks: int = 16) -> DataFrame:
     """Left join of ``rows`` with ``facts``, which has one narrow row for each ``key``.
 

@@ -177,6 +177,16 @@ def test_domain_scores_follow_full_counts(spark, monkeypatch):
         assert (found[doc_id].target_loss, found[doc_id].background_loss) == pytest.approx(wanted)
 
 
+def test_no_text_is_lost_by_its_id(spark):
+    different = [(None, prose(1, 100), "s"), (None, prose(2, 100), "s"), (7, prose(3, 100), "s"), (7, prose(4, 100), "s")]
+    copies = [(9, prose(3, 100), "s"), (None, prose(1, 100), "s")]
+    schema = "doc_id long, text string, source string"
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(different + copies, schema)).collect()
+    assert Counter(map(tuple, kept)) == Counter(different)
+    drawn = mixing.draw_mix(spark.createDataFrame(different, schema)).collect()
+    assert set(map(tuple, drawn)) == set(different) and len(drawn) == 6
+    
+
 def test_text_counts_include_the_first_repeat():
     text = "a b c d e\nx # a b c d e\na b c d e"
     assert describe(text)[:5] == (17, 17, 1, 1, 15)
