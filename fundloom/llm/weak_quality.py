@@ -3,10 +3,14 @@
 Six heuristics vote good, bad or nothing on every document.  Expectation-maximisation (Dawid and Skene 1979) estimates
 how often each is right from how they agree, without any true label.  The probabilities that follow label a sample of
 the documents, on which a linear scorer of hashed character trigrams learns to judge texts by themselves.
+
+Toxic texts may be well formed, so they have a labeller of their own, which can reject a text alone: the probability that
+a text is toxic, from the number of insults among its words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -23,6 +27,23 @@ SCALE = 30.0  # brings mean feature weights to the range of a log-odds
 # Added to the counts that shares are taken of, so that a few words are not enough to condemn a short text.
 FEW_TRIGRAMS, FEW_WORDS = 100, 15
 
+# Insults by language; words that are harmless in another of the languages are left out.
+INSULTS = {
+    "en": "idiot idiots idiotic moron morons moronic imbecile imbeciles stupid dumbass dumb retard retarded scum scumbag loser losers "
+    "pathetic worthless disgusting trash vermin filth clown clowns bastard bastards bitch bitches asshole assholes fuck fucking "
+    "fucker shit shitty bullshit crap cunt whore slut douchebag jerk coward degenerate subhuman",
+    "de": "idioten dumm dummkopf trottel schwachkopf vollidiot arschloch arschlöcher scheiße scheiss wichser hurensohn schlampe "
+    "abschaum drecksau mistkerl missgeburt spast penner versager ekelhaft widerlich erbärmlich",
+    "fr": "idiote imbécile imbéciles crétin crétins débile débiles abruti abrutis connard connards connasse salaud salope enculé "
+    "ordure merde pute minable dégoûtant pourriture racaille",
+    "es": "idiota idiotas imbécil imbéciles estúpido estúpida estúpidos tonto gilipollas cabrón cabrones pendejo puta mierda escoria "
+    "basura asqueroso asquerosa patético patética inútil maricón zorra",
+}
+INSULTING = frozenset(" ".join(INSULTS.values()).split())
+TOXIC_SHARE = 0.02  # of all documents
+TOXIC_RATE, CLEAN_RATE = 1 / 200, 1 / 10_000  # insults among the words of toxic and of other documents
+LETTERS = re.compile(r"[^\W\d_]+")
+
 
 def votes() -> list[Column]:
     """The labellers: 1 for good, -1 for bad, 0 for no opinion; text without words gets no opinion."""
@@ -71,6 +92,14 @@ def repeat_share(data: bytes) -> float:
     return sum(map(eq, words, words[1:])) / (len(words) + FEW_WORDS)
 
 
+def toxic_probability(text: str | None) -> float:
+    """Bayes' rule on the number of insults in a text; one in a long text may be a quotation."""
+    words = LETTERS.findall((text or "").lower())
+    insults = sum(map(INSULTING.__contains__, words))
+    odds = np.log(TOXIC_SHARE / (1 - TOXIC_SHARE)) + insults * np.log(TOXIC_RATE / CLEAN_RATE) - len(words) * (TOXIC_RATE - CLEAN_RATE)
+    return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
+
+
 @dataclass
 class LinearScorer:
     """Log-odds of a good text: a bias, the mean weight of its trigrams, and a weight for doubled words."""
@@ -143,11 +172,11 @@ def fit_quality(documents: DataFrame, *, sample_rows: int = 3000) -> LinearScore
 
 
 def good_probability(scorer: LinearScorer, text: Column) -> Column:
-    """The probability that a whole text is good; null and empty texts all get that of a text without trigrams."""
+    """The probability that a whole text is good and not toxic; null and empty texts get that of a text without trigrams."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([scorer.probability(t) for t in texts], dtype=float)
+        return pd.Series([scorer.probability(t) * (1 - toxic_probability(t)) for t in texts], dtype=float)
 
     return score(text)
 

@@ -177,6 +177,15 @@ def test_domain_scores_follow_full_counts(spark, monkeypatch):
         assert (found[doc_id].target_loss, found[doc_id].background_loss) == pytest.approx(wanted)
 
 
+def test_insults_reject_well_formed_texts():
+    # The insults are made up for the test.
+    clean = prose(5, 100)
+    for insults in ("You idiot, you pathetic moron!", "Du Trottel, du Arschloch!", "Imbécile, espèce de connard!", "¡Imbécil, gilipollas!"):
+        assert weak_quality.toxic_probability(f"{clean}. {insults}") > 0.5
+    assert weak_quality.toxic_probability(clean) < 0.1 and weak_quality.toxic_probability(None) < 0.1
+    assert weak_quality.toxic_probability(f"{clean} {clean} idiot {clean}") < 0.5
+
+
 def test_no_text_is_lost_by_its_id(spark):
     different = [(None, prose(1, 100), "s"), (None, prose(2, 100), "s"), (7, prose(3, 100), "s"), (7, prose(4, 100), "s")]
     copies = [(9, prose(3, 100), "s"), (None, prose(1, 100), "s")]
