@@ -177,6 +177,16 @@ def test_domain_scores_follow_full_counts(spark, monkeypatch):
         assert (found[doc_id].target_loss, found[doc_id].background_loss) == pytest.approx(wanted)
 
 
+def test_small_groups_are_judged_by_their_own_fit(spark):
+    plain = [(i, prose(i, 60), "en", "plain") for i in range(300)]
+    shouted = [(1000 + i, prose(1000 + i, 60).upper(), "en", "shouted") for i in range(200)]
+    odd = [(2000, prose(2000, 60).upper(), "en", "plain"), (2001, prose(2001, 60), "en", "shouted")]
+    table = spark.createDataFrame([*plain, *shouted, *odd], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in outliers.reject_outliers(table).collect()}
+    assert not kept[2000] and not kept[2001]
+    assert sum(kept.values()) > 490
+
+
 def test_insults_reject_well_formed_texts():
     # The insults are made up for the test.
     clean = prose(5, 100)
