@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm import domain_score, fingerprints, jaccard_join, language, mixing, outliers, packing, suffix_dedup, warc_archive, weak_quality
+from fundloom.llm import (
+    domain_score, fingerprints, jaccard_join, language, mixing, outliers, packing, shared_lines, suffix_dedup, warc_archive, weak_quality,
+)
 from fundloom.llm.tables import new_folder, read, word_count
 
 
@@ -69,3 +71,9 @@ def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Place every document, measured in words, in training sequences of five permitted lengths."""
     documents = read(spark, base, "documents")
     return packing.pack_documents(documents.select("doc_id", word_count(F.col("text")).alias("size")))
+
+
+def drop_shared_lines(spark: SparkSession, base: str) -> DataFrame:
+    """What every document loses when lines that ten or more documents have are dropped."""
+    cut = shared_lines.drop_shared_lines(read(spark, base, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
