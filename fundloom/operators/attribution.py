@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.codes import open_end, share_class, unwild_key, unwild_text, wild_text
 from fundloom.operators import hierarchy as H
-from fundloom.session import materialize
+from fundloom.session import broadcast_if_small, materialize
 
 EPS = 1e-7
 
@@ -233,7 +233,7 @@ def match(facts: DataFrame, rules: DataFrame, timeline: DataFrame, lo: str, hi:
     # The key kinds in use: at most one per entry of KEY_ORDER and tree depth.
     kinds = [(r["key_kind"], r["key_depth"]) for r in
              prepared.select("key_kind", "key_depth").distinct().orderBy("key_kind", "key_depth").collect()]
-    rp = F.broadcast(materialize(prepared.select(
+    rp = broadcast_if_small(materialize(prepared.select(
         F.col("key_kind").alias("r_kind"), F.col("key_depth").alias("r_depth"),
         F.coalesce(F.col("key_value"), F.lit("*")).alias("r_value"),
         *[F.col(f"k_{i}").alias(f"r_k_{i}") for i in range(len(EQ_TESTS))],

@@ -11,6 +11,7 @@ from fundloom.functions.dates import date_to_int, whole_years_between
 SYMBOLS = "[!#$%&*+=?,]"  # characters that make a name suspicious
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 AGE_LIMITS = (30, 40, 50, 60)  # upper limits of age bands 2..5 (band 1 is under 20)
+FIRST_BIRTHDAY = "1800-01-01"  # earlier ones are placeholders
 TENURE_LIMITS = (3, 6, 12, 36, 60)  # upper limits of tenure bands 2..6 in 30-day months (band 1 is under 1)
 
 
@@ -49,14 +50,15 @@ def sex_of(idno: Column) -> Column:
 
 def age_band(birthday: Column, on: Column) -> Column:
     age = whole_years_between(birthday, on)
-    e = F.when(birthday.isNull(), 0).when(age < 20, 1)
+    unknown = birthday.isNull() | (birthday < F.lit(FIRST_BIRTHDAY).cast("date")) | (birthday > on)
+    e = F.when(unknown, 0).when(age < 20, 1)
     for band, limit in enumerate(AGE_LIMITS, start=2):
         e = e.when(age <= limit, band)
     return e.otherwise(len(AGE_LIMITS) + 2)
 
 
 def tenure_band(first_open: Column, on: Column) -> Column:
-    months = F.floor(F.datediff(on, first_open) / 30)
+    months = F.datediff(on, first_open) / 30
     e = F.when(first_open.isNull(), 0).when(months < 1, 1)
     for band, limit in enumerate(TENURE_LIMITS, start=2):
         e = e.when(months <= limit, band)

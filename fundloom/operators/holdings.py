@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,15 @@ def holding_window(w1: str, w2: str, whole_months: bool = False) -> tuple[F.Colu
     return previous_workday(lo), hi
 
 
+def holding_days(w1: str, w2: str, whole_months: bool = False) -> tuple[str, str]:
+    """``holding_window`` as text."""
+    low, high = dt.date.fromisoformat(w1), dt.date.fromisoformat(w2)
+    if whole_months:
+        low, high = low.replace(day=1), high.replace(day=calendar.monthrange(high.year, high.month)[1])
+    low -= dt.timedelta(days={0: 3, 6: 2}.get(low.weekday(), 1))
+    return low.isoformat(), high.isoformat()
+
+
 def daily_holdings(balances: DataFrame, nav: DataFrame, products: DataFrame, w1: str, w2: str,
                    whole_months: bool = False) -> DataFrame:
     """Holding versions expanded to valued NAV days within the run window.

@@ -7,12 +7,12 @@ import calendar
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.codes import PURCHASE_TYPES, amount_band, month_start
+from fundloom.functions.codes import PERSON, PURCHASE_TYPES, amount_band, month_start
 from fundloom.operators import codes as C
 from fundloom.operators import customers as CU
 from fundloom.operators import hierarchy as H
 from fundloom.operators.holdings import daily_holdings
-
+from fundloom.sources.history import add_dated_load, read_history
 from fundloom.sources.tables import Warehouse
 
 FULL_WINDOW = ("2019-01-01", "2023-12-31")
@@ -20,12 +20,13 @@ SEGMENT_TYPES = ("01", "02")
 
 
 def _idno_regions(w: Warehouse) -> DataFrame:
-    """Candidate home regions per investor from IDNO rules sharing the ID's first four characters."""
+    """Candidate home regions per person from rules for their kind of ID that share its first four characters."""
     r = w.region_rules.filter(F.col("dk_rg_split_code") == "IDNO").select(
-        F.substring("bk_rg_split_code", 1, 4).alias("_p4"), "sk_region", F.col("effective_from").alias("_rf"),
+        "dk_id_type", F.substring("bk_rg_split_code", 1, 4).alias("_p4"), "sk_region", F.col("effective_from").alias("_rf"),
         F.col("effective_to").alias("_rt"))
-    inv = w.investors.select("sk_invpty", F.substring("idno", 1, 4).alias("_p4"))
-    return inv.join(r, "_p4").drop("_p4")
+    persons = w.investors.filter(F.col("dk_cust_type") == PERSON)
+    persons = persons.select("sk_invpty", "dk_id_type", F.substring("idno", 1, 4).alias("_p4"))
+    return persons.join(r, ["dk_id_type", "_p4"]).drop("dk_id_type", "_p4")
 
 
 def segments_daily(w: Warehouse, window: tuple[str, str]) -> DataFrame:
@@ -34,7 +35,8 @@ def segments_daily(w: Warehouse, window: tuple[str, str]) -> DataFrame:
         F.col("product_type").isin(*SEGMENT_TYPES)).filter(F.col("nav_date") >= F.lit(window[0]).cast("date"))
     value = d.groupBy(F.col("sk_invpty").alias("_o"), F.col("nav_date").alias("_d")).agg(
         F.sum("market_value").cast("decimal(27,2)").alias("value"))
-    inv = w.investors.select(F.col("sk_invpty").alias("_i"), "idno", "birthday")
+    inv = w.investors.select(F.col("sk_invpty").alias("_i"), "idno", "birthday",
+                             F.coalesce(F.col("dk_cust_type") == PERSON, F.lit(False)).alias("_person"))
     opened = w.trade_accounts.groupBy(F.col("sk_invpty").alias("_a")).agg(F.min("open_date").alias("_first_open"))
     owners = value.join(inv, F.col("_o") == F.col("_i"), "left").join(opened, F.col("_o") == F.col("_a"), "left")
     cand = _idno_regions(w)
@@ -49,7 +51,8 @@ def segments_daily(w: Warehouse, window: tuple[str, str]) -> DataFrame:
     reg = reg.select("_o", "_d", F.when(idx > 0, F.element_at("_path", idx.cast("int"))).alias("_home"))
     seg = owners.join(reg, ["_o", "_d"], "left").select(
         F.col("_o").alias("sk_invpty"), F.col("_d").alias("nav_date"), "value",
-        CU.sex_of(F.col("idno")).alias("sex"), CU.age_band(F.col("birthday"), F.col("_d")).cast("int").alias("age_band"),
+        F.when(F.col("_person"), CU.sex_of(F.col("idno"))).otherwise("U").alias("sex"),
+        F.when(F.col("_person"), CU.age_band(F.col("birthday"), F.col("_d"))).otherwise(0).cast("int").alias("age_band"),
         CU.tenure_band(F.col("_first_open"), F.col("_d")).cast("int").alias("tenure_band"),
         amount_band(F.col("value")).cast("int").alias("value_band"),
         F.coalesce("_home", F.lit(-1).cast("bigint")).alias("sk_region"))
@@ -85,10 +88,14 @@ def holdings_by_segment_all_channels(spark: SparkSession, base: str, window: tup
     return _segment_groups(segments_daily(Warehouse(spark, base), window), False)
 
 
-def write_segments(df: DataFrame, target: str) -> None:
-    """Write by day; a rerun replaces the days that ``df`` has and no others."""
-    (df.repartition("nav_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("nav_date").parquet(target))
+def store_segments(df: DataFrame, store: str, window: tuple[str, str]) -> None:
+    """Store daily segment holdings by month, in place of all stored days of ``window``."""
+    add_dated_load(df, store, "nav_date", *window)
+
+
+def stored_segments(spark: SparkSession, store: str) -> DataFrame | None:
+    stored = read_history(spark, store, "nav_date")
+    return None if stored is None else stored.drop("month")
 
 
 def _purchases(w: Warehouse, lo: str | None = None, hi: str | None = None, before: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from fundloom.operators import hierarchy as H
 from fundloom.operators import holdings as HD
 from fundloom.operators import warehouse as WH
 from fundloom.session import checkpoint_root
+from fundloom.sources.history import add_dated_load, add_load, month_bounds, read_history
 from fundloom.sources.tables import Warehouse
 
 FULL_WINDOW = ("2019-01-01", "2023-12-31")
@@ -82,10 +83,15 @@ def trade_fact_load(spark: SparkSession, base: str, months: tuple[str, str] = FU
                     "manager_fee")
 
 
-def write_trade_fact(df: DataFrame, target: str) -> None:
-    """Write the fact by source system and month; only the loaded months are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dk_system_of_sdata", "month").parquet(target))
+def store_trade_fact(df: DataFrame, store: str, months: tuple[str, str] | None = None) -> None:
+    """Store the fact by source system and month, in place of all stored rows of ``months`` (None: of any month)."""
+    add_load(df, store, *(month_bounds(months) if months else ()), by=["dk_system_of_sdata", "month"])
+
+
+def stored_trade_fact(spark: SparkSession, store: str) -> DataFrame | None:
+    stored = read_history(spark, store, F.to_date(F.col("month").cast("string"), "yyyyMM"))
+    system = F.col("dk_system_of_sdata").cast("string")  # read from folder names, where 98 alone looks like a number
+    return None if stored is None else stored.withColumn("dk_system_of_sdata", system)
 
 
 def flat_trade_load(spark: SparkSession, base: str, months: tuple[str, str] = FULL_MONTHS) -> DataFrame:
@@ -147,10 +153,14 @@ def daily_holdings_load(spark: SparkSession, base: str, window: tuple[str, str]
                     "market_value")
 
 
-def write_daily_holdings(df: DataFrame, target: str) -> None:
-    """Write by day; a rerun replaces the days that ``df`` has and no others."""
-    (df.repartition("nav_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("nav_date").parquet(target))
+def store_daily_holdings(df: DataFrame, store: str, window: tuple[str, str], whole_months: bool = False) -> None:
+    """Store daily rows by month, in place of all stored days of the run's window, whether ``df`` has rows for them or not."""
+    add_dated_load(df, store, "nav_date", *HD.holding_days(*window, whole_months))
+
+
+def stored_daily_holdings(spark: SparkSession, store: str) -> DataFrame | None:
+    stored = read_history(spark, store, "nav_date")
+    return None if stored is None else stored.drop("month")
 
 
 def flat_holdings_load(spark: SparkSession, base: str, window: tuple[str, str] = FULL_WINDOW,

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,6 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """Hint to broadcast a stored table if it has at most so many (narrow) rows; else Spark chooses how to join it."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing is stored there yet; other faults are raised."""
     try:

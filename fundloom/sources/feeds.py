@@ -64,6 +64,12 @@ def field_text(raw: Column, charset: str) -> Column:
     return F.decode(F.encode(raw, "ISO-8859-1"), charset)
 
 
+def real_date(value: Column) -> Column:
+    """The date that a text written yyyyMMdd names, else null."""
+    t = F.trim(value)
+    return F.when(t.rlike("^[0-9]{8}$"), F.to_date(F.try_to_timestamp(t, F.lit("yyyyMMdd"))))
+
+
 def typed(value: Column, name: str, kind: str, width: int, decimals: int) -> Column:
     """Trimmed text (empty is null), implied-decimal numbers, yyyyMMdd dates as yyyy-MM-dd."""
     t = F.trim(value)
@@ -73,9 +79,7 @@ def typed(value: Column, name: str, kind: str, width: int, decimals: int) -> Col
         num = t.cast("decimal(38,0)") / F.lit(10 ** decimals)
         return F.when(t.rlike("^[0-9]+$"), num.cast(dec)).otherwise(F.lit(None).cast(dec))
     if name in DATE_FIELDS:
-        d = F.to_date(F.try_to_timestamp(t, F.lit("yyyyMMdd")))
-        ok = t.rlike("^[0-9]{8}$") & d.isNotNull()
-        return F.when(ok, F.date_format(d, "yyyy-MM-dd")).otherwise(text)
+        return F.coalesce(F.date_format(real_date(t), "yyyy-MM-dd"), text)
     return text
 
 
@@ -83,7 +87,8 @@ def cut_fixed(df: DataFrame, line: str, charset: str, names: Column | None = Non
     """Cut each row into the layout's fields.
 
     With ``names`` (an array of field names per file) fields follow that
-    order; otherwise the full layout in its own order.
+    order; otherwise the full layout in its own order.  ``cfm_day`` is the
+    confirmation date where it is a real one.
     """
     widths = {n: w for n, _, w, _ in CONFIRMATION_LAYOUT}
     cols = []
@@ -91,6 +96,8 @@ def cut_fixed(df: DataFrame, line: str, charset: str, names: Column | None = Non
         off = 0
         for n, kind, w, d in CONFIRMATION_LAYOUT:
             cols.append(typed(field_text(F.substring(F.col(line), off + 1, w), charset), n, kind, w, d).alias(OUTPUT_NAMES[n]))
+            if n in DATE_FIELDS:
+                cols.append(real_date(field_text(F.substring(F.col(line), off + 1, w), charset)).alias("cfm_day"))
             off += w
         return df.select("*", *cols)
     width_of = F.create_map(*[x for n, w in widths.items() for x in (F.lit(n), F.lit(w))])
@@ -103,6 +110,8 @@ def cut_fixed(df: DataFrame, line: str, charset: str, names: Column | None = Non
         start = F.element_at(F.col("_starts"), F.when(idx > 0, idx).cast("int"))
         piece = F.when(idx > 0, F.substring(F.col(line), start, F.lit(w)))
         cols.append(typed(field_text(piece, charset), n, kind, w, d).alias(OUTPUT_NAMES[n]))
+        if n in DATE_FIELDS:
+            cols.append(real_date(field_text(piece, charset)).alias("cfm_day"))
     return df.select("*", *cols).drop("_starts")
 
 
@@ -173,6 +182,8 @@ def delimited(files: DataFrame, charset: str = "GBK") -> tuple[DataFrame, DataFr
         idx = F.array_position(F.col("_names"), n)
         v = F.when(idx > 0, F.try_element_at(F.col("_vals"), idx.cast("int")))
         cols.append(typed(v, n, kind, width, d).alias(OUTPUT_NAMES[n]))
+        if n in DATE_FIELDS:
+            cols.append(real_date(v).alias("cfm_day"))
     rows = body.select("path", "line_no", *cols)
     counts = rows.groupBy("path").agg(F.count(F.lit(1)).alias("actual"))
     report = declared.join(counts, "path", "left").select(

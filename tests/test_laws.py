@@ -74,11 +74,13 @@ def test_absolute_rules_credit_the_whole_trade(spark, sf0001):
 
 def test_trade_split_rerun_replaces_only_its_month(spark, sf0001):
     target = tempfile.mkdtemp(prefix="split-") + "/t"
-    AJ.write_trade_area_split(AJ.trade_area_split(spark, sf0001), target)
-    before = spark.read.parquet(target).groupBy("month").count().toPandas().set_index("month")["count"].to_dict()
-    month = AJ.trade_area_split(spark, sf0001, months=("2021-03", "2021-03"))
-    AJ.write_trade_area_split(month.limit(1), target)
-    after = spark.read.parquet(target).groupBy("month").count().toPandas().set_index("month")["count"].to_dict()
+    month = F.expr("year(ta_cfm_date) * 100 + month(ta_cfm_date)").alias("month")
+    count = lambda: {r["month"]: r["count"] for r in AJ.stored_trade_area_split(spark, target).groupBy(month).count().collect()}
+    AJ.store_trade_area_split(AJ.trade_area_split(spark, sf0001), target)
+    before = count()
+    rerun = AJ.trade_area_split(spark, sf0001, months=("2021-03", "2021-03"))
+    AJ.store_trade_area_split(rerun.limit(1), target, ("2021-03", "2021-03"))
+    after = count()
     assert after[202103] == 1
     assert {k: v for k, v in after.items() if k != 202103} == {k: v for k, v in before.items() if k != 202103}
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from fundloom.operators import hierarchy
 from fundloom.operators.holdings import batch_select
-from fundloom.plans.warehouse import write_daily_holdings
+from fundloom.plans.warehouse import store_daily_holdings, stored_daily_holdings
 
 
 def test_a_tree_of_seventy_levels_keeps_every_node(spark):
@@ -18,14 +18,14 @@ def test_a_tree_of_seventy_levels_keeps_every_node(spark):
     assert all(r.rooted for r in found)
 
 
-def test_a_rerun_replaces_only_its_own_days(spark, tmp_path):
-    schema = "nav_date date, shares long"
-    february = [(dt.date(2023, 2, d), 1) for d in (27, 28)]
-    write_daily_holdings(spark.createDataFrame([*february, (dt.date(2023, 3, 1), 1)], schema), str(tmp_path / "days"))
-    rerun = [(dt.date(2023, 2, 28), 2), (dt.date(2023, 3, 1), 2)]
-    write_daily_holdings(spark.createDataFrame(rerun, schema), str(tmp_path / "days"))
-    stored = spark.read.parquet(str(tmp_path / "days")).select("nav_date", "shares").collect()
-    assert sorted(map(tuple, stored)) == [february[0], *rerun]
+def test_a_rerun_replaces_all_days_of_its_window(spark, tmp_path):
+    store, schema = str(tmp_path / "days"), "nav_date date, shares long"
+    first = [(dt.date(2023, 2, d), 1) for d in (23, 24, 27, 28)] + [(dt.date(2023, 3, 1), 1)]
+    store_daily_holdings(spark.createDataFrame(first, schema), store, ("2023-02-23", "2023-03-01"))
+    rerun = [(dt.date(2023, 2, 28), 2)]  # from the Friday before; neither that day nor the Monday has rows any more
+    store_daily_holdings(spark.createDataFrame(rerun, schema), store, ("2023-02-27", "2023-02-28"))
+    stored = stored_daily_holdings(spark, store).select("nav_date", "shares").collect()
+    assert sorted(map(tuple, stored)) == [first[0], *rerun, first[-1]]
 
 
 def test_an_empty_list_of_serials_selects_nothing(spark):
