@@ -79,10 +79,12 @@ class CountedBlock:
         return tuple(np.bincount(p, minlength=len(self.codes)) for p in (places[target], places))
 
     def by_bucket(self, buckets: int) -> list[tuple[int, slice]]:
-        """The part of ``codes`` that each bucket gets: equal ranges of hashes."""
-        starts = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
-        ends = [*np.searchsorted(self.codes, starts), len(self.codes)]
-        return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if a < b]
+        """The part of ``codes`` that each bucket gets, of those that get any: equal ranges of hashes."""
+        half, n = np.uint64(32), np.uint64(buckets)  # the product's high bits, as 128-bit numbers are lacking
+        low = (self.codes & np.uint64(0xFFFFFFFF)) * n >> half
+        bucket = ((self.codes >> half) * n + low) >> half
+        starts = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]))
+        return [(int(bucket[a]), slice(a, b)) for a, b in zip(starts, [*starts[1:], len(bucket)], strict=True)]
 
 
 def _add_up(questions: pa.Table) -> pa.Table:

@@ -1,11 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
-Each distinct word, weighted by how often it occurs, draws a gamma-based sample (Ioffe 2010) from hashes of the word
-alone, so equal words with equal weights draw the same in every document.  Words are dealt to 128 bins by hash, and
-each bin keeps its smallest draw.  Two documents agree in a bin with a probability equal to the generalised Jaccard
-similarity of their word counts.  One draw per word, rather than one per word and bin, keeps the work linear.  A word
-that occurs more than four times counts as several terms of weight four at most, which leaves the similarity as it is
-and spreads frequent words over many bins.
+Each weighted term draws a gamma-based sample (Ioffe 2010) from hashes of the term alone, so equal terms with equal
+weights draw the same in every document.  Terms are dealt to 128 bins by hash, and each bin keeps its smallest draw.  One
+draw per term, rather than one per term and bin, keeps the work linear.
+
+A word that occurs n times is n terms of weight one: its first occurrence, its second and so on.  The generalised Jaccard
+similarity of two word counts is the share of terms that both have, and so is the chance that two documents agree in a
+bin that either fills.  Heavier terms would not do, as a bin with a single term counts the same whatever its weight.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from fundloom.llm.tables import GAP_PATTERN
 
 BINS = 128
-PART_WEIGHT = 4
 PARTITION_BYTES = 8_000_000
 BLOCK_BITS = 6  # blocks of 64 ids, in groups of 4096 blocks
 GROUP_BITS = 12
@@ -63,12 +63,9 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], columns: list[str]) ->
         .where(F.col("word") != "")
     )
     terms = words.groupBy(*keys, "version", F.xxhash64("word").alias("term")).agg(F.count(F.lit(1)).alias("weight"))
-    used = F.explode(F.sequence(F.lit(0).cast("long"), F.col("weight") - 1, F.lit(PART_WEIGHT).cast("long")))
-    terms = terms.withColumn("used", used).select(
-        *keys,
-        "version",
-        F.when(F.col("used") == 0, F.col("term")).otherwise(F.xxhash64("term", "used")).alias("term"),
-        F.least(F.lit(PART_WEIGHT), F.col("weight") - F.col("used")).alias("weight"),
+    place = F.explode(F.sequence(F.lit(1).cast("long"), F.col("weight")))
+    terms = terms.withColumn("place", place).select(
+        *keys, "version", F.when(F.col("place") == 1, F.col("term")).otherwise(F.xxhash64("term", "place")).alias("term"), F.lit(1).alias("weight")
     )
     marks = smallest_draws(terms, [*keys, "version"])
     return marks.groupBy(*keys).agg(

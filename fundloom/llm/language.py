@@ -7,9 +7,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.llm.tables import fixed_sample
+
 UNKNOWN = "und"
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -24,13 +26,11 @@ def language_samples(examples: DataFrame, *, documents: int = 400, sample_bytes:
 
     At most ``documents`` documents and ``sample_bytes`` bytes for a language, so the result is small at any size.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    written = examples.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0)).select("lang", "text")
     chosen = (
-        examples.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
-        .select("lang", "text", F.row_number().over(order).alias("place"))
-        .where(F.col("place") <= documents)
+        fixed_sample(written, ["text"], documents, by="lang")
         .groupBy("lang")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("texts"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.xxhash64("text"), "text"))).alias("texts"))
         .select("lang", F.substring(F.array_join("texts.text", "\n"), 1, sample_bytes).alias("sample"))
     )
     return {row.lang: letters(row.sample)[:sample_bytes] for row in chosen.collect()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.session import checkpoint_root
@@ -43,6 +43,19 @@ def with_row_keys(df: DataFrame, label: str) -> DataFrame:
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), label)
 
 
+def fixed_sample(rows: DataFrame, hashed: list[str], n: int, *, by: str | None = None) -> DataFrame:
+    """A pseudo-random choice of ``n`` of ``rows``, or of each value of their column ``by``: those with the least hashes.
+
+    The same rows give the same choice.  Only about twice as many rows as are wanted are ranked, however many there are.
+    """
+    group = F.lit(0) if by is None else F.col(by)
+    sizes = rows.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_size"))  # one narrow row for each value
+    keyed = rows.withColumns({"_group": group, "_code": F.xxhash64(*hashed)}).join(F.broadcast(sizes), "_group")
+    near = keyed.where(F.col("_code") / float(1 << 64) + 0.5 <= 2 * n / F.col("_size"))
+    order = Window.partitionBy("_group").orderBy("_code", *hashed)
+    return near.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= n).drop("_group", "_code", "_size", "_place")
+
+
 def spread_join(rows: DataFrame, facts: DataFrame, key: str, *, by: str, tasks: int = 16) -> DataFrame:
     """Left join of ``rows`` with ``facts``, which has one narrow row for each ``key``.
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.statistics import text_statistics
+from fundloom.llm.tables import fixed_sample
 
 BUCKETS = 1 << 16
 SCALE = 30.0  # brings mean feature weights to the range of a log-odds
@@ -141,8 +142,8 @@ def train_scorer(examples: pd.DataFrame, rounds: int = 150, rate: float = 0.5) -
 def fit_quality(documents: DataFrame, *, sample_rows: int = 3000) -> LinearScorer:
     """Learn a scorer from ``documents`` (doc_id, text) alone.
 
-    The label model counts the votes on all documents.  The scorer trains on about ``sample_rows`` of them, picked by
-    hash, whose trigrams are counted on the executors.
+    The label model counts the votes on all documents.  The scorer trains on ``sample_rows`` of them (all, if there are
+    fewer), picked by hash, whose trigrams are counted on the executors.  Null texts count as empty, repeated rows each time.
     """
     labellers = votes()
     names = [f"v{i}" for i in range(len(labellers))]
@@ -153,8 +154,7 @@ def fit_quality(documents: DataFrame, *, sample_rows: int = 3000) -> LinearScore
     good = label_model(patterns[names].to_numpy(), patterns["count"].to_numpy(float))
     belief = {tuple(p): float(g) for p, g in zip(patterns[names].to_numpy().tolist(), good, strict=True)}
 
-    share = min(1.0, sample_rows / int(patterns["count"].sum()))
-    picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    picked = fixed_sample(documents.select("doc_id", "text"), ["doc_id", "text"], sample_rows)
     picked = picked.select("text", F.col("text").alias("whole"))
     voted = text_statistics(picked).select("whole", F.array(*labellers).alias("votes"))
 
