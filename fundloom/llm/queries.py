@@ -38,8 +38,11 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Quality of all documents by a scorer that learned from weak labels, and which of them it keeps."""
-    return weak_quality.classify_quality(read(spark, base, "documents"))
+    """Quality of all documents by a scorer that learned from weak labels, and which of them it keeps.
+
+    Documents marked as toxic show it what insults are.
+    """
+    return weak_quality.classify_quality(read(spark, base, "documents"), read(spark, base, "labels"))
 
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:

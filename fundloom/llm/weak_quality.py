@@ -4,15 +4,16 @@ Six heuristics vote good, bad or nothing on every document.  Expectation-maximis
 how often each is right from how they agree, without any true label.  The probabilities that follow label a sample of
 the documents, on which a linear scorer of hashed character trigrams learns to judge texts by themselves.
 
-Toxic texts may be well formed, so they have a labeller of their own, which can reject a text alone: the probability that
-a text is toxic, from the number of insults among its words.
+Toxic texts may be well formed, so they are a class of their own in the label model.  Their labeller counts insults: listed
+ones, and words that marked examples show to be insults, if there are marks.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from math import log
 from operator import eq
 
 import numpy as np
@@ -44,6 +45,11 @@ INSULTING = frozenset(" ".join(INSULTS.values()).split())
 TOXIC_SHARE = 0.02  # of all documents
 TOXIC_RATE, CLEAN_RATE = 1 / 200, 1 / 10_000  # insults among the words of toxic and of other documents
 LETTERS = re.compile(r"[^\W\d_]+")
+STEM = 7  # letters by which words are compared with those of marked texts
+MARKED_ROWS = 5000  # marked texts to learn insults from, toxic ones and others each
+SURPRISE = 20.0  # how unlikely it is, as a log-odds, that a stem is as frequent in toxic texts by chance
+GOOD, BAD, TOXIC = range(3)
+INSULT_VOTES = (0.002, 0.01, 0.988), (0.002, 0.01, 0.988), (0.9, 0.099, 0.001)  # chances of -1, 0 and 1 in each class
 
 
 def votes() -> list[Column]:
@@ -65,20 +71,28 @@ def votes() -> list[Column]:
 
 
 def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """Probability that a document is good, for each pattern of votes (rows of -1, 0, 1) seen ``counts`` times.
+    """Probabilities of good, bad and toxic for each pattern of votes (rows of -1, 0, 1) seen ``counts`` times.
 
-    Bad texts are bad in different ways, so the first guess takes one vote against a document as enough.
+    The last vote is that on insults.  Bad texts are bad in different ways, so the first guess takes one vote against a
+    document as enough.  Toxic texts are formed like good ones, so only the last vote tells them apart.  Its chances are given,
+    as nothing else could fix them; those of all other votes and the shares of the classes are estimated.
     """
-    good = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
+    insulting = patterns[:, -1] < 0
+    bad = ~insulting & (patterns[:, :-1] < 0).any(axis=1)
+    belief = np.full((3, len(patterns)), 0.05)
+    belief[np.where(insulting, TOXIC, np.where(bad, BAD, GOOD)), np.arange(len(patterns))] = 0.9
     seen = np.stack([patterns == v for v in (-1, 0, 1)])
     for _ in range(rounds):
-        logs = []
-        for belief in (good, 1 - good):
-            weight = belief * counts
-            chance = (np.einsum("vpl,p->vl", seen, weight) + 0.5) / (weight.sum() + 1.5)
-            logs.append(np.log((weight.sum() + 1) / (counts.sum() + 2)) + np.einsum("vpl,vl->p", seen, np.log(chance)))
-        good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
-    return good
+        weight = belief * counts
+        chance = (np.einsum("vpl,cp->cvl", seen, weight) + 0.5) / (weight.sum(axis=1)[:, None, None] + 1.5)
+        formed = weight[GOOD] + weight[TOXIC]
+        shape = (np.einsum("vpl,p->vl", seen, formed) + 0.5) / (formed.sum() + 1.5)
+        chance[GOOD, :, :-1] = chance[TOXIC, :, :-1] = shape[:, :-1]
+        chance[:, :, -1] = INSULT_VOTES
+        logs = np.log((weight.sum(axis=1) + 1) / (counts.sum() + 3))[:, None] + np.einsum("vpl,cvl->cp", seen, np.log(chance))
+        belief = np.exp(logs - logs.max(axis=0))
+        belief /= belief.sum(axis=0)
+    return belief
 
 
 def trigram_buckets(data: bytes) -> np.ndarray:
@@ -93,27 +107,57 @@ def repeat_share(data: bytes) -> float:
     return sum(map(eq, words, words[1:])) / (len(words) + FEW_WORDS)
 
 
-def toxic_probability(text: str | None) -> float:
-    """Bayes' rule on the number of insults in a text; one in a long text may be a quotation."""
+def marked_insults(documents: DataFrame, marks: DataFrame) -> frozenset[str]:
+    """Beginnings of words that are typical of documents marked as toxic in ``marks`` (doc_id, toxic 0 or 1).
+
+    Looks at no more than ``MARKED_ROWS`` documents of either kind, picked by hash.
+    """
+    marks = fixed_sample(marks.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic"), ["doc_id"], MARKED_ROWS, by="toxic")
+    stems = F.array_distinct(F.transform(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.substring(w, 1, STEM)))
+    texts = documents.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # bounded by the sample
+    sizes = texts.agg(F.avg("toxic").alias("share")).first()
+    if not sizes.share or sizes.share == 1:
+        return frozenset()
+    counts = texts.select("toxic", F.explode(stems).alias("stem")).where(F.length("stem") > 3)
+    counts = counts.groupBy("stem").agg(F.avg("toxic").alias("share"), F.count(F.lit(1)).alias("n")).where("share >= 0.8")
+    other = F.when(F.col("share") < 1, (1 - F.col("share")) * F.ln((1 - F.col("share")) / (1 - sizes.share))).otherwise(0)
+    surprise = F.col("n") * (F.col("share") * F.ln(F.col("share") / sizes.share) + other)
+    return frozenset(r.stem for r in counts.where(surprise >= SURPRISE).select("stem").collect())
+
+
+def insult_vote(text: str | None, learned: frozenset[str] = frozenset()) -> int:
+    """-1 for a text that is probably toxic, 1 for one without insults, else 0."""
     words = LETTERS.findall((text or "").lower())
-    insults = sum(map(INSULTING.__contains__, words))
-    odds = np.log(TOXIC_SHARE / (1 - TOXIC_SHARE)) + insults * np.log(TOXIC_RATE / CLEAN_RATE) - len(words) * (TOXIC_RATE - CLEAN_RATE)
-    return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
+    insults = sum(w in INSULTING or w[:STEM] in learned for w in words)
+    if not insults:
+        return 1
+    return -1 if toxic_odds(insults, len(words)) > 0 else 0
+
+
+def toxic_odds(insults: int, words: int) -> float:
+    """Log-odds of a toxic text by Bayes' rule on the number of its insults; one in a long text may be a quotation."""
+    return log(TOXIC_SHARE / (1 - TOXIC_SHARE)) + insults * log(TOXIC_RATE / CLEAN_RATE) - words * (TOXIC_RATE - CLEAN_RATE)
 
 
 @dataclass
 class LinearScorer:
-    """Log-odds of a good text: a bias, the mean weight of its trigrams, and a weight for doubled words."""
+    """Log-odds of a good text: a bias, the mean weight of its trigrams, and a weight for doubled words.
+
+    ``toxic`` is the probability of a toxic text for each vote on insults, and ``learned`` what that vote takes as such.
+    """
 
     weights: np.ndarray
     repeat: float
     bias: float
+    toxic: dict[int, float] = field(default_factory=dict)
+    learned: frozenset[str] = frozenset()
 
     def probability(self, text: str | None) -> float:
         data = (text or "").encode()
         mean = float(self.weights[trigram_buckets(data)].sum()) / (len(data) + FEW_TRIGRAMS)
         odds = self.bias + SCALE * mean + self.repeat * repeat_share(data)
-        return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+        toxic = self.toxic.get(insult_vote(text, self.learned), 0.0) if self.toxic else 0.0
+        return (1 - toxic) / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
 def train_scorer(examples: pd.DataFrame, rounds: int = 150, rate: float = 0.5) -> LinearScorer:
@@ -139,23 +183,35 @@ def train_scorer(examples: pd.DataFrame, rounds: int = 150, rate: float = 0.5) -
     return LinearScorer(weights.astype(np.float32), float(extra[0]), float(extra[1]))
 
 
-def fit_quality(documents: DataFrame, *, sample_rows: int = 3000) -> LinearScorer:
-    """Learn a scorer from ``documents`` (doc_id, text) alone.
+def fit_quality(documents: DataFrame, marks: DataFrame | None = None, *, sample_rows: int = 3000) -> LinearScorer:
+    """Learn a scorer from ``documents`` (doc_id, text), with the help of ``marks`` (doc_id, toxic) if there are any.
 
     The label model counts the votes on all documents.  The scorer trains on ``sample_rows`` of them (all, if there are
     fewer), picked by hash, whose trigrams are counted on the executors.  Null texts count as empty, repeated rows each time.
     """
-    labellers = votes()
+    learned = frozenset() if marks is None else marked_insults(documents, marks)
+
+    @F.pandas_udf("int")
+    def insults(texts: pd.Series) -> pd.Series:
+        return pd.Series([insult_vote(t, learned) for t in texts], dtype="int32")
+
+    labellers = [*votes(), F.col("insults")]
     names = [f"v{i}" for i in range(len(labellers))]
-    voted = text_statistics(documents.select("text")).select(*[v.alias(n) for v, n in zip(labellers, names, strict=True)])
+    voted = text_statistics(documents.select("text", insults("text").alias("insults")))
+    voted = voted.select(*[v.alias(n) for v, n in zip(labellers, names, strict=True)])
     patterns = voted.groupBy(*names).count().toPandas()  # at most three to the power of the labellers
     if patterns.empty:
         return train_scorer(pd.DataFrame())
-    good = label_model(patterns[names].to_numpy(), patterns["count"].to_numpy(float))
-    belief = {tuple(p): float(g) for p, g in zip(patterns[names].to_numpy().tolist(), good, strict=True)}
+    seen, counts = patterns[names].to_numpy(), patterns["count"].to_numpy(float)
+    beliefs = label_model(seen, counts)
+    belief = {tuple(p): float(g) for p, g in zip(seen.tolist(), beliefs[GOOD], strict=True)}
+    toxic = {}
+    for vote in (-1, 0, 1):
+        same = seen[:, -1] == vote
+        toxic[vote] = float((beliefs[TOXIC] * counts)[same].sum() / max(counts[same].sum(), 1))
 
     picked = fixed_sample(documents.select("doc_id", "text"), ["doc_id", "text"], sample_rows)
-    picked = picked.select("text", F.col("text").alias("whole"))
+    picked = picked.select("text", F.col("text").alias("whole"), insults("text").alias("insults"))
     voted = text_statistics(picked).select("whole", F.array(*labellers).alias("votes"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +224,8 @@ def fit_quality(documents: DataFrame, *, sample_rows: int = 3000) -> LinearScore
                 rows.append((buckets.astype(np.int32), shares, repeat_share(data), belief.get(tuple(vote), 0.5)))
             yield pd.DataFrame(rows, columns=["buckets", "shares", "repeat", "label"])
 
-    return train_scorer(voted.mapInPandas(count, "buckets array<int>, shares array<float>, repeat double, label double").toPandas())
+    scorer = train_scorer(voted.mapInPandas(count, "buckets array<int>, shares array<float>, repeat double, label double").toPandas())
+    return replace(scorer, toxic=toxic, learned=learned)
 
 
 def good_probability(scorer: LinearScorer, text: Column) -> Column:
@@ -176,18 +233,18 @@ def good_probability(scorer: LinearScorer, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([scorer.probability(t) * (1 - toxic_probability(t)) for t in texts], dtype=float)
+        return pd.Series([scorer.probability(t) for t in texts], dtype=float)
 
     return score(text)
 
 
-def classify_quality(documents: DataFrame, *, threshold: float = 0.5) -> DataFrame:
+def classify_quality(documents: DataFrame, marks: DataFrame | None = None, *, threshold: float = 0.5) -> DataFrame:
     """Return doc_id, ``quality`` and ``kept`` (``quality`` reaches ``threshold``) for each row of ``documents``."""
-    scorer = fit_quality(documents)
+    scorer = fit_quality(documents, marks)
     scored = documents.select("doc_id", good_probability(scorer, F.col("text")).alias("quality"))
     return scored.withColumn("kept", F.col("quality") >= threshold)
 
 
-def drop_bad(documents: DataFrame, *, threshold: float = 0.5) -> DataFrame:
+def drop_bad(documents: DataFrame, marks: DataFrame | None = None, *, threshold: float = 0.5) -> DataFrame:
     """``documents`` with all their columns, without those whose ``quality`` is below ``threshold``."""
-    return documents.where(good_probability(fit_quality(documents), F.col("text")) >= threshold)
+    return documents.where(good_probability(fit_quality(documents, marks), F.col("text")) >= threshold)

@@ -191,9 +191,9 @@ def test_insults_reject_well_formed_texts():
     # The insults are made up for the test.
     clean = prose(5, 100)
     for insults in ("You idiot, you pathetic moron!", "Du Trottel, du Arschloch!", "Imbécile, espèce de connard!", "¡Imbécil, gilipollas!"):
-        assert weak_quality.toxic_probability(f"{clean}. {insults}") > 0.5
-    assert weak_quality.toxic_probability(clean) < 0.1 and weak_quality.toxic_probability(None) < 0.1
-    assert weak_quality.toxic_probability(f"{clean} {clean} idiot {clean}") < 0.5
+        assert weak_quality.insult_vote(f"{clean}. {insults}") == -1
+    assert weak_quality.insult_vote(clean) == weak_quality.insult_vote(None) == 1
+    assert weak_quality.insult_vote(f"{clean} {clean} idiot {clean}") == 0
 
 
 def test_no_text_is_lost_by_its_id(spark):

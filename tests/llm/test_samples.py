@@ -19,7 +19,19 @@ def test_bad_texts_are_rejected_without_labels(spark):
     good = [(i, " ".join(f"wor{(i * j) % 97}d" for j in range(1, 60)) + ".") for i in range(300) if i % 97]
     bad = [(1000 + i, "## $$ %% || " * 40 + str(i)) for i in range(60)]
     kept = {r.doc_id: r.kept for r in weak_quality.classify_quality(spark.createDataFrame(good + bad, "doc_id long, text string")).collect()}
-    assert sum(kept[i] for i, _ in good) >= 297 and sum(kept[i] for i, _ in bad) <= 3
+    assert all(kept[i] for i, _ in good) and sum(kept[i] for i, _ in bad) <= 3
+
+
+def test_marks_show_what_insults_are(spark):
+    # Made-up prose; the toxic texts hold words that no list has.
+    words = [f"{a}{b}or" for a in "bdfgklmn" for b in "aeiou"]
+    text = lambda i: " ".join(words[(i * j + j * j // 7) % len(words)] for j in range(1, 50)) + "."
+    rows = [(i, text(i) + (" zorkhead blarg" if i % 10 == 0 else "")) for i in range(400)]
+    table = spark.createDataFrame([*rows, (None, None), (401, "")], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)] + [(None, 1), (5000, None)], "doc_id long, toxic int")
+    kept = {r.doc_id: r.kept for r in weak_quality.classify_quality(table, marks).collect()}
+    assert [i for i in range(200, 400) if not kept[i]] == list(range(200, 400, 10))
+    assert weak_quality.marked_insults(table, marks.limit(0)) == frozenset()
 
 
 def test_languages_of_held_out_texts(spark):
