@@ -15,7 +15,7 @@ from fundloom.llm.tables import read, stored, word_count
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return weak_quality.drop_bad(docs)
+    return weak_quality.drop_bad(docs, read(spark, sf_dir, "labels"))
 
 
 def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
