@@ -4,8 +4,7 @@ Six heuristics vote good, bad or nothing on every document.  Expectation-maximis
 how often each is right from how they agree, without any true label.  The probabilities that follow label a sample of
 the documents, on which a linear scorer of hashed character trigrams learns to judge texts by themselves.
 
-Toxic texts may be well formed, so they are a class of their own in the label model.  Their labeller counts insults: listed
-ones, and words that marked examples show to be insults, if there are marks.
+Toxic texts may be well formed, so they are a class of their own in the label model, with a labeller that counts insults.
 """
 
 from __future__ import annotations
@@ -45,9 +44,6 @@ INSULTING = frozenset(" ".join(INSULTS.values()).split())
 TOXIC_SHARE = 0.02  # of all documents
 TOXIC_RATE, CLEAN_RATE = 1 / 200, 1 / 10_000  # insults among the words of toxic and of other documents
 LETTERS = re.compile(r"[^\W\d_]+")
-STEM = 7  # letters by which words are compared with those of marked texts
-MARKED_ROWS = 5000  # marked texts to learn insults from, toxic ones and others each
-SURPRISE = 20.0  # how unlikely it is, as a log-odds, that a stem is as frequent in toxic texts by chance
 GOOD, BAD, TOXIC = range(3)
 INSULT_VOTES = (0.002, 0.01, 0.988), (0.002, 0.01, 0.988), (0.9, 0.099, 0.001)  # chances of -1, 0 and 1 in each class
 
@@ -107,28 +103,10 @@ def repeat_share(data: bytes) -> float:
     return sum(map(eq, words, words[1:])) / (len(words) + FEW_WORDS)
 
 
-def marked_insults(documents: DataFrame, marks: DataFrame) -> frozenset[str]:
-    """Beginnings of words that are typical of documents marked as toxic in ``marks`` (doc_id, toxic 0 or 1).
-
-    Looks at no more than ``MARKED_ROWS`` documents of either kind, picked by hash.
-    """
-    marks = fixed_sample(marks.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic"), ["doc_id"], MARKED_ROWS, by="toxic")
-    stems = F.array_distinct(F.transform(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.substring(w, 1, STEM)))
-    texts = documents.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # bounded by the sample
-    sizes = texts.agg(F.avg("toxic").alias("share")).first()
-    if not sizes.share or sizes.share == 1:
-        return frozenset()
-    counts = texts.select("toxic", F.explode(stems).alias("stem")).where(F.length("stem") > 3)
-    counts = counts.groupBy("stem").agg(F.avg("toxic").alias("share"), F.count(F.lit(1)).alias("n")).where("share >= 0.8")
-    other = F.when(F.col("share") < 1, (1 - F.col("share")) * F.ln((1 - F.col("share")) / (1 - sizes.share))).otherwise(0)
-    surprise = F.col("n") * (F.col("share") * F.ln(F.col("share") / sizes.share) + other)
-    return frozenset(r.stem for r in counts.where(surprise >= SURPRISE).select("stem").collect())
-
-
-def insult_vote(text: str | None, learned: frozenset[str] = frozenset()) -> int:
+def insult_vote(text: str | None) -> int:
     """-1 for a text that is probably toxic, 1 for one without insults, else 0."""
     words = LETTERS.findall((text or "").lower())
-    insults = sum(w in INSULTING or w[:STEM] in learned for w in words)
+    insults = sum(map(INSULTING.__contains__, words))
     if not insults:
         return 1
     return -1 if toxic_odds(insults, len(words)) > 0 else 0
@@ -143,20 +121,19 @@ def toxic_odds(insults: int, words: int) -> float:
 class LinearScorer:
     """Log-odds of a good text: a bias, the mean weight of its trigrams, and a weight for doubled words.
 
-    ``toxic`` is the probability of a toxic text for each vote on insults, and ``learned`` what that vote takes as such.
+    ``toxic`` is the probability of a toxic text for each vote on insults.
     """
 
     weights: np.ndarray
     repeat: float
     bias: float
     toxic: dict[int, float] = field(default_factory=dict)
-    learned: frozenset[str] = frozenset()
 
     def probability(self, text: str | None) -> float:
         data = (text or "").encode()
         mean = float(self.weights[trigram_buckets(data)].sum()) / (len(data) + FEW_TRIGRAMS)
         odds = self.bias + SCALE * mean + self.repeat * repeat_share(data)
-        toxic = self.toxic.get(insult_vote(text, self.learned), 0.0) if self.toxic else 0.0
+        toxic = self.toxic.get(insult_vote(text), 0.0) if self.toxic else 0.0
         return (1 - toxic) / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
@@ -183,17 +160,15 @@ def train_scorer(examples: pd.DataFrame, rounds: int = 150, rate: float = 0.5) -
     return LinearScorer(weights.astype(np.float32), float(extra[0]), float(extra[1]))
 
 
-def fit_quality(documents: DataFrame, marks: DataFrame | None = None, *, sample_rows: int = 3000) -> LinearScorer:
-    """Learn a scorer from ``documents`` (doc_id, text), with the help of ``marks`` (doc_id, toxic) if there are any.
+def fit_quality(documents: DataFrame, *, sample_rows: int = 3000) -> LinearScorer:
+    """Learn a scorer from ``documents`` (doc_id, text) alone.
 
     The label model counts the votes on all documents.  The scorer trains on ``sample_rows`` of them (all, if there are
     fewer), picked by hash, whose trigrams are counted on the executors.  Null texts count as empty, repeated rows each time.
     """
-    learned = frozenset() if marks is None else marked_insults(documents, marks)
-
     @F.pandas_udf("int")
     def insults(texts: pd.Series) -> pd.Series:
-        return pd.Series([insult_vote(t, learned) for t in texts], dtype="int32")
+        return pd.Series([insult_vote(t) for t in texts], dtype="int32")
 
     labellers = [*votes(), F.col("insults")]
     names = [f"v{i}" for i in range(len(labellers))]
@@ -225,7 +200,7 @@ def fit_quality(documents: DataFrame, marks: DataFrame | None = None, *, sample_
             yield pd.DataFrame(rows, columns=["buckets", "shares", "repeat", "label"])
 
     scorer = train_scorer(voted.mapInPandas(count, "buckets array<int>, shares array<float>, repeat double, label double").toPandas())
-    return replace(scorer, toxic=toxic, learned=learned)
+    return replace(scorer, toxic=toxic)
 
 
 def good_probability(scorer: LinearScorer, text: Column) -> Column:
@@ -238,13 +213,13 @@ def good_probability(scorer: LinearScorer, text: Column) -> Column:
     return score(text)
 
 
-def classify_quality(documents: DataFrame, marks: DataFrame | None = None, *, threshold: float = 0.5) -> DataFrame:
+def classify_quality(documents: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """Return doc_id, ``quality`` and ``kept`` (``quality`` reaches ``threshold``) for each row of ``documents``."""
-    scorer = fit_quality(documents, marks)
+    scorer = fit_quality(documents)
     scored = documents.select("doc_id", good_probability(scorer, F.col("text")).alias("quality"))
     return scored.withColumn("kept", F.col("quality") >= threshold)
 
 
-def drop_bad(documents: DataFrame, marks: DataFrame | None = None, *, threshold: float = 0.5) -> DataFrame:
+def drop_bad(documents: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """``documents`` with all their columns, without those whose ``quality`` is below ``threshold``."""
-    return documents.where(good_probability(fit_quality(documents, marks), F.col("text")) >= threshold)
+    return documents.where(good_probability(fit_quality(documents), F.col("text")) >= threshold)

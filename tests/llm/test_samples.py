@@ -22,16 +22,15 @@ def test_bad_texts_are_rejected_without_labels(spark):
     assert all(kept[i] for i, _ in good) and sum(kept[i] for i, _ in bad) <= 3
 
 
-def test_marks_show_what_insults_are(spark):
-    # Made-up prose; the toxic texts hold words that no list has.
+def test_toxic_texts_are_rejected_though_well_formed(spark):
+    # Made-up prose; every tenth text insults the reader.
     words = [f"{a}{b}or" for a in "bdfgklmn" for b in "aeiou"]
     text = lambda i: " ".join(words[(i * j + j * j // 7) % len(words)] for j in range(1, 50)) + "."
-    rows = [(i, text(i) + (" zorkhead blarg" if i % 10 == 0 else "")) for i in range(400)]
-    table = spark.createDataFrame([*rows, (None, None), (401, "")], "doc_id long, text string")
-    marks = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)] + [(None, 1), (5000, None)], "doc_id long, toxic int")
-    kept = {r.doc_id: r.kept for r in weak_quality.classify_quality(table, marks).collect()}
-    assert [i for i in range(200, 400) if not kept[i]] == list(range(200, 400, 10))
-    assert weak_quality.marked_insults(table, marks.limit(0)) == frozenset()
+    rows = [(i, text(i) + (" You pathetic moron!" if i % 10 == 0 else "")) for i in range(1, 400)]
+    table = spark.createDataFrame([*rows, *rows[:50], (None, None), (1000, "")], "doc_id long, text string")
+    found = weak_quality.classify_quality(table).collect()
+    assert len(found) == len(rows) + 52
+    assert {r.doc_id for r in found if not r.kept and r.doc_id is not None} == set(range(10, 400, 10))
 
 
 def test_languages_of_held_out_texts(spark):
