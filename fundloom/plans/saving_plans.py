@@ -68,11 +68,10 @@ def plan_terms(spark: SparkSession, base: str) -> DataFrame:
     return build(spark, base).select(*P.PLAN_KEY, "plan_no", "term", "protocol_end_date")
 
 
-def plan_trade_link(spark: SparkSession, base: str) -> DataFrame:
-    """Each instalment trade with the plan it belongs to."""
-    w = Warehouse(spark, base)
-    i = _instalments(w).select("trd_st_trx_serialno", *P.PLAN_KEY, "ta_cfm_date")
-    p = build(spark, base).select(*[F.col(c).alias(f"_p_{c}") for c in P.PLAN_KEY], "plan_no", "first_date", "close_date")
+def _link(events: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each event with the number of the plan that covers its day, or null."""
+    i = events.select("trd_st_trx_serialno", "trade_type", *P.PLAN_KEY, "ta_cfm_date")
+    p = plans.select(*[F.col(c).alias(f"_p_{c}") for c in P.PLAN_KEY], "plan_no", "first_date", "close_date")
     cond = None
     for c in P.PLAN_KEY:
         x = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
@@ -80,7 +79,19 @@ def plan_trade_link(spark: SparkSession, base: str) -> DataFrame:
     cond = cond & (F.col("ta_cfm_date") >= F.col("first_date")) & (
         F.col("close_date").isNull() | (F.col("ta_cfm_date") <= F.col("close_date")))
     j = i.join(p, cond, "left")
-    return j.groupBy("trd_st_trx_serialno", "protocolno").agg(F.min("plan_no").alias("plan_no"))
+    return j.groupBy("trd_st_trx_serialno", "trade_type", "protocolno").agg(F.min("plan_no").alias("plan_no"))
+
+
+def plan_trade_link(spark: SparkSession, base: str) -> DataFrame:
+    """Each instalment trade with the plan it belongs to."""
+    return _link(_instalments(Warehouse(spark, base)), build(spark, base)).drop("trade_type")
+
+
+def plan_trade_link_events(spark: SparkSession, base: str) -> DataFrame:
+    """Each open, instalment and cancel with the plan it belongs to; null for a day that no plan covers."""
+    w = Warehouse(spark, base)
+    events = P.plan_trades(w.trades(), w.code_dict, (PLAN_OPEN_TYPE, PLAN_INSTALMENT_TYPE, PLAN_CANCEL_TYPE))
+    return _link(events, build(spark, base))
 
 
 def plan_monthly_active(spark: SparkSession, base: str, first_month: str = "2019-01-01",
