@@ -6,7 +6,7 @@ DataFrames, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FUND_TABLES = (
@@ -33,14 +33,17 @@ class Warehouse:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
 
-    def trades(self) -> DataFrame:
-        """Staged confirmations with repeated deliveries collapsed to one row.
+    def trades(self, *conditions: Column) -> DataFrame:
+        """Staged confirmations that meet all ``conditions``, with repeated deliveries collapsed to one row.
 
         Rows sharing ``trd_st_trx_serialno`` are identical copies, so keeping any
-        one of them is exact.  The shuffle on the serial is reused by later
-        per-trade grouping.
+        one of them is exact, and conditions can go into the scan.  The shuffle on
+        the serial is reused by later per-trade grouping.
         """
-        return self.fund_trades.dropDuplicates(["trd_st_trx_serialno"])
+        trades = self.fund_trades
+        for condition in conditions:
+            trades = trades.filter(condition)
+        return trades.dropDuplicates(["trd_st_trx_serialno"])
 
     def successful_trades(self) -> DataFrame:
         return self.trades().filter(F.col("dk_saletran_status") == "0000")

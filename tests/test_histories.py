@@ -2,9 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from fundloom.operators import fifo as operator
 from fundloom.plans import avgcost, fifo
 from fundloom.session import materialize
 from fundloom.sources.history import add_load, read_history
+from fundloom.sources.tables import Warehouse
 
 
 def same_rows(found, wanted):
@@ -44,3 +48,26 @@ def test_a_stored_lot_ledger_rolls_back_and_loads_again(spark, sf0001, tmp_path)
     same_rows(fifo.lot_history(spark, store).select(undone.columns), undone)
     fifo.load_lot_history(spark, sf0001, store, since="2022-06-15")
     same_rows(fifo.lot_history(spark, store), fifo.fifo_lot_ledger(spark, sf0001))
+
+
+def test_lots_loaded_by_months_equal_a_full_run(spark, sf0001, tmp_path):
+    store, whole = str(tmp_path / "lots"), materialize(fifo.fifo_lot_ledger(spark, sf0001))
+    for upto in ("2021-12-31", "2022-01-31", "2022-02-28", None):
+        fifo.load_lot_history(spark, sf0001, store, upto=upto)
+    same_rows(fifo.lot_history(spark, store), whole)
+    fifo.load_lot_history(spark, sf0001, store)  # no trade is left
+    assert spark.read.parquet(f"{store}/versions/loads").count() == 4
+    fifo.load_lot_history(spark, sf0001, store, since="2022-02-10")
+    again = spark.read.parquet(f"{store}/versions/rows").filter("load = 5")
+    assert str(again.agg({"entered": "min"}).first()[0]) >= "2022-02-01"  # the window of that day, and those after it
+    same_rows(fifo.lot_history(spark, store), whole)
+
+
+def test_a_position_shared_among_tasks_has_the_same_slices(spark, sf0001):
+    lots, sales = fifo._lots_sales(Warehouse(spark, sf0001))
+    # Every position counts as large, and their key columns may be null.
+    hide = lambda df: df.withColumn("netno", F.expr("if(sk_account % 2 = 0, null, netno)"))
+    lots, sales = operator.fresh_lots(hide(lots)), operator.fresh_sales(hide(sales))
+    whole = materialize(operator.slices(lots, sales))
+    for task_rows in (0, 20):
+        same_rows(materialize(operator.slices(lots, sales, task_rows)), whole)

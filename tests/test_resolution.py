@@ -47,13 +47,22 @@ def test_nothing_stored_is_not_the_same_as_a_fault(spark, tmp_path):
         read_stored(spark, str(tmp_path / "bad"))
 
 
-@pytest.mark.parametrize("written", [["pending"], ["pending", "ledger"]])
-def test_replay_resumes_after_a_stop_between_writes(spark, sf0001, tmp_path, written):
-    window = dict(first="2019-01-01", last="2020-12-31")
-    whole = fifo.fifo_window_replay(spark, sf0001, store=str(tmp_path / "whole"), **window)
-    shutil.copytree(tmp_path / "whole" / "step=0000", tmp_path / "cut" / "step=0000")
-    for name in written:
-        shutil.copytree(tmp_path / "whole" / "step=0001" / name, tmp_path / "cut" / "step=0001" / name)
-    resumed = fifo.fifo_window_replay(spark, sf0001, store=str(tmp_path / "cut"), **window)
+@pytest.mark.parametrize("written", ["versions", "open_lots", "open_sales"])
+def test_replay_resumes_after_a_stop_between_writes(spark, sf0001, tmp_path, monkeypatch, written):
+    whole = fifo.fifo_window_replay(spark, sf0001, last="2020-12-31", store=str(tmp_path / "whole"))
+    fifo.load_lot_history(spark, sf0001, str(tmp_path / "cut"), upto="2019-12-31")
+
+    def stop_after(add):
+        def stopping(rows, store, *args, **options):
+            add(rows, store, *args, **options)
+            if store.endswith(written):
+                raise InterruptedError
+        return stopping
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        for name in ("add_load", "add_dated_load"):
+            patch.setattr(fifo, name, stop_after(getattr(fifo, name)))
+        fifo.load_lot_history(spark, sf0001, str(tmp_path / "cut"), upto="2020-12-31")
+    resumed = fifo.fifo_window_replay(spark, sf0001, last="2020-12-31", store=str(tmp_path / "cut"))
     assert resumed.count() == whole.count() > 0
     assert resumed.exceptAll(whole).isEmpty()
