@@ -12,7 +12,7 @@ from fundloom.operators import codes as C
 from fundloom.operators import customers as CU
 from fundloom.operators import hierarchy as H
 from fundloom.operators.holdings import daily_holdings
-from fundloom.sources.history import add_dated_load, read_history
+from fundloom.sources.history import add_dated_load, add_load, read_history
 from fundloom.sources.tables import Warehouse
 
 FULL_WINDOW = ("2019-01-01", "2023-12-31")
@@ -130,11 +130,9 @@ def first_purchases(spark: SparkSession, base: str) -> DataFrame:
     return first_purchase_table(w, _purchases(w))
 
 
-def first_purchase_merge(spark: SparkSession, base: str, t: str = "2023-01-01", w2: str = "2023-12-31") -> DataFrame:
-    """Merge first purchases seen in [t, w2] into those known before t."""
-    w = Warehouse(spark, base)
-    known = first_purchase_table(w, _purchases(w, before=t)).alias("k")
-    fresh = first_purchase_table(w, _purchases(w, lo=t, hi=w2)).alias("f")
+def merge_first_purchases(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Known customers keep their surrogate and product and take the earlier date; new ones are added."""
+    known, fresh = known.alias("k"), fresh.alias("f")
     j = known.join(fresh, ["dk_id_type", "idno"], "full_outer")
     in_known = F.col("k.sk_invpty").isNotNull()
     return j.select("dk_id_type", "idno",
@@ -144,6 +142,24 @@ def first_purchase_merge(spark: SparkSession, base: str, t: str = "2023-01-01",
                     F.when(in_known, F.col("k.first_product")).otherwise(F.col("f.first_product")).alias("first_product"))
 
 
+def first_purchase_merge(spark: SparkSession, base: str, t: str = "2023-01-01", w2: str = "2023-12-31") -> DataFrame:
+    """Merge first purchases seen in [t, w2] into those known before t."""
+    w = Warehouse(spark, base)
+    return merge_first_purchases(first_purchase_table(w, _purchases(w, before=t)),
+                                 first_purchase_table(w, _purchases(w, lo=t, hi=w2)))
+
+
+def load_first_purchases(spark: SparkSession, base: str, store: str, window: tuple[str, str] | None = None) -> None:
+    """Store the first purchases of all trades anew, or merge those of a window of dates into the stored ones."""
+    w, stored = Warehouse(spark, base), stored_first_purchases(spark, store)
+    found = first_purchase_table(w, _purchases(w, *window or ()))
+    add_load(found if window is None or stored is None else merge_first_purchases(stored, found), store)
+
+
+def stored_first_purchases(spark: SparkSession, store: str) -> DataFrame | None:
+    return read_history(spark, store, None)
+
+
 def _band_spans(w: Warehouse, last_month: str) -> DataFrame:
     """Per customer, the months from which a band holds until the next purchase month."""
     p = _purchases(w, hi=F_last_day(last_month))
@@ -221,6 +237,19 @@ def metric_rows(spark: SparkSession, base: str) -> DataFrame:
                     F.col("sk_region").cast("bigint"), "value")
 
 
+def store_metrics(rows: DataFrame, store: str, metrics: list[str], window: tuple[str, str]) -> None:
+    """Store metric rows in place of what is stored of these metrics for the days of ``window``; other metrics stay."""
+    spark = rows.sparkSession
+    days = F.explode(F.sequence(*(F.lit(day).cast("date") for day in window)))
+    keys = spark.createDataFrame([(m,) for m in metrics], "metric_code string").select("metric_code", days.alias("stat_date"))
+    covered = F.col("metric_code").isin(metrics) & F.col("stat_date").between(*(F.lit(day).cast("date") for day in window))
+    add_load(rows.filter(covered), store, keys=keys)
+
+
+def stored_metrics(spark: SparkSession, store: str) -> DataFrame | None:
+    return read_history(spark, store, "stat_date")
+
+
 def customer_name_audit(spark: SparkSession, base: str) -> DataFrame:
     """Investor names that are too short, contain symbols or digits."""
     return CU.audit_names(Warehouse(spark, base).investors)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.codes import PLAN_CANCEL_TYPE, PLAN_INSTALMENT_TYPE, PLAN_OPEN_TYPE, month_start
 from fundloom.operators import saving_plans as P
+from fundloom.session import materialize
+from fundloom.sources.history import add_load, read_history
 from fundloom.sources.tables import Warehouse
 
 AS_OF = "2023-12-31"
@@ -125,6 +127,30 @@ def plan_monthly_active(spark: SparkSession, base: str, first_month: str = "2019
     return out.filter((F.col("active") + F.col("started") + F.col("closed") > 0) | (F.col("paid") != 0))
 
 
+REPLAY_KEY = P.PLAN_KEY + ["agencyno"]
+STORED_PLAN = [*REPLAY_KEY, "plan_no", "first_date", "first_amount", "last_date", "last_amount", "ration_day", "instalments",
+               "close_date"]
+
+
+def _replay(stored: DataFrame, instalments: DataFrame, window: tuple[str, str], gap_months: int) -> tuple[DataFrame, DataFrame]:
+    """Stored plans that a window leaves alone, and those inferred again from all later instalments up to its end."""
+    start = F.lit(window[0]).cast("date")
+    # A plan closes on the last workday of its deadline's month; an instalment up to the month's end still counts.
+    kept = stored.filter(F.col("close_date").isNotNull() & (F.last_day("close_date") < start) & (F.col("first_date") < start))
+    last_kept = kept.groupBy(*REPLAY_KEY).agg(F.max("plan_no").alias("_kept"), F.max("last_date").alias("_kept_last"))
+    lk = last_kept.select(*[F.col(c).alias(f"_k_{c}") for c in REPLAY_KEY], "_kept", "_kept_last")
+    cond = None
+    for c in REPLAY_KEY:
+        x = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        cond = x if cond is None else cond & x
+    rows = (instalments.filter(F.col("ta_cfm_date") <= F.lit(window[1]).cast("date")).join(lk, cond, "left")
+            .filter(F.col("_kept_last").isNull() | (F.col("ta_cfm_date") > F.col("_kept_last")))
+            .drop(*[f"_k_{c}" for c in REPLAY_KEY], "_kept", "_kept_last"))
+    redo = P.infer(rows, gap_months, window[1], REPLAY_KEY).join(lk, cond, "left").withColumn(
+        "plan_no", (F.col("plan_no") + F.coalesce("_kept", F.lit(0))).cast("int"))
+    return kept.select(*STORED_PLAN), redo.select(*STORED_PLAN)
+
+
 def plan_replay_window(spark: SparkSession, base: str, window: tuple[str, str] = ("2023-01-01", "2023-12-31"),
                        gap_months: int = 3) -> DataFrame:
     """Replay plans from a window start after late instalments.
@@ -134,24 +160,35 @@ def plan_replay_window(spark: SparkSession, base: str, window: tuple[str, str] =
     dropped and plans closed since reopen: their instalments and the
     window's are inferred again and numbered after the kept plans.
     """
-    w = Warehouse(spark, base)
-    key = P.PLAN_KEY + ["agencyno"]
-    start = F.lit(window[0]).cast("date")
-    i = _instalments(w)
+    i = _instalments(Warehouse(spark, base))
     day_before = (date.fromisoformat(window[0]) - timedelta(days=1)).isoformat()
-    stored = P.infer(i.filter(F.col("ta_cfm_date") < start), gap_months, day_before, key)
-    # A plan closes on the last workday of its deadline's month; an instalment up to the month's end still counts.
-    kept = stored.filter(F.col("close_date").isNotNull() & (F.last_day("close_date") < start) & (F.col("first_date") < start))
-    last_kept = kept.groupBy(*key).agg(F.max("plan_no").alias("_kept"), F.max("last_date").alias("_kept_last"))
-    lk = last_kept.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_kept", "_kept_last")
-    cond = None
-    for c in key:
-        x = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        cond = x if cond is None else cond & x
-    rows = (i.filter(F.col("ta_cfm_date") <= F.lit(window[1]).cast("date")).join(lk, cond, "left")
-            .filter(F.col("_kept_last").isNull() | (F.col("ta_cfm_date") > F.col("_kept_last")))
-            .drop(*[f"_k_{c}" for c in key], "_kept", "_kept_last"))
-    redo = P.infer(rows, gap_months, window[1], key).join(lk, cond, "left").withColumn(
-        "plan_no", (F.col("plan_no") + F.coalesce("_kept", F.lit(0))).cast("int"))
-    cols = [*key, "plan_no", "first_date", "last_date", "close_date"]
-    return kept.select(*cols).unionByName(redo.select(*cols))
+    stored = P.infer(i.filter(F.col("ta_cfm_date") < F.lit(window[0]).cast("date")), gap_months, day_before, REPLAY_KEY)
+    kept, redo = _replay(stored, i, window, gap_months)
+    return kept.unionByName(redo).select(*REPLAY_KEY, "plan_no", "first_date", "last_date", "close_date")
+
+
+def load_plans(spark: SparkSession, base: str, store: str, window: tuple[str, str], gap_months: int = 3) -> None:
+    """Bring the stored plans to the end of ``window`` by instalments from its start on.
+
+    Of each plan key, only the plans from the first changed one on are written.  After late instalments, start the window on
+    the earliest of their dates.
+    """
+    instalments = _instalments(Warehouse(spark, base))
+    stored = stored_plans(spark, store)
+    if stored is None:
+        upto = instalments.filter(F.col("ta_cfm_date") <= F.lit(window[1]).cast("date"))
+        add_load(P.infer(upto, gap_months, window[1], REPLAY_KEY).select(*STORED_PLAN), store)
+        return
+    kept, redo = _replay(stored, instalments, window, gap_months)
+    new, old = materialize(redo), stored.select(*STORED_PLAN).exceptAll(kept)
+    changed = materialize(new.exceptAll(old).unionByName(old.exceptAll(new)).groupBy(*REPLAY_KEY).agg(
+        F.min("first_date").alias("since")))
+    if changed.isEmpty():
+        return
+    start = changed.select(F.struct(*REPLAY_KEY).alias("_key"), F.col("since").alias("_since"))
+    rows = new.join(start, (F.struct(*REPLAY_KEY) == F.col("_key")) & (F.col("first_date") >= F.col("_since")), "left_semi")
+    add_load(rows, store, keys=changed)
+
+
+def stored_plans(spark: SparkSession, store: str) -> DataFrame | None:
+    return read_history(spark, store, "first_date")

@@ -96,7 +96,20 @@ def stored_trade_fact(spark: SparkSession, store: str) -> DataFrame | None:
 
 def flat_trade_load(spark: SparkSession, base: str, months: tuple[str, str] = FULL_MONTHS) -> DataFrame:
     """The trade fact with investor, product, trade-type and channel attributes."""
-    w = Warehouse(spark, base)
+    return _flat_trades(Warehouse(spark, base), months).drop("ta_cfm_date")
+
+
+def load_flat_trades(spark: SparkSession, base: str, store: str, months: tuple[str, str]) -> None:
+    """Store the flat trades of ``months`` by month, in place of all stored trades of these months."""
+    add_dated_load(_flat_trades(Warehouse(spark, base), months), store, "ta_cfm_date", *month_bounds(months))
+
+
+def stored_flat_trades(spark: SparkSession, store: str) -> DataFrame | None:
+    stored = read_history(spark, store, "ta_cfm_date")
+    return None if stored is None else stored.drop("month")
+
+
+def _flat_trades(w: Warehouse, months: tuple[str, str]) -> DataFrame:
     lo, hi = _month_range(months)
     t = w.trades().filter((F.col("ta_cfm_date") >= lo) & (F.col("ta_cfm_date") <= hi))
     f = WH.conform_trades(C.translate(t, w.code_dict, "business_code", "TRADE_TYPE", "trade_type",
@@ -116,7 +129,7 @@ def flat_trade_load(spark: SparkSession, base: str, months: tuple[str, str] = FU
                & (F.col("ta_cfm_date") <= F.col("_nt")), "left"))
     return j.select("trd_st_trx_serialno", "cust_type", "dk_id_type", "product_type", "currency",
                     F.col("shr_chg_dir").cast("int"), "agency_name",
-                    F.col("confirm_balance").alias("amount_local"))
+                    F.col("confirm_balance").alias("amount_local"), "ta_cfm_date")
 
 
 def table_copy_partitioned(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -154,7 +167,7 @@ def daily_holdings_load(spark: SparkSession, base: str, window: tuple[str, str]
 
 
 def store_daily_holdings(df: DataFrame, store: str, window: tuple[str, str], whole_months: bool = False) -> None:
-    """Store daily rows by month, in place of all stored days of the run's window, whether ``df`` has rows for them or not."""
+    """Store daily or flat holdings by month, in place of all stored days of the run's window, with or without rows now."""
     add_dated_load(df, store, "nav_date", *HD.holding_days(*window, whole_months))
 
 

@@ -85,6 +85,6 @@ def read_history(spark: SparkSession, store: str, dated: str | Column | None) ->
         replaced = replaced.withColumnsRenamed({c: f"_by_{c}" for c in replaced.columns})
         later = (F.col("_by_load") > F.col("load")) & (day >= F.col("_by_since"))
         for c in names:
-            later = later & (F.col(c) == F.col(f"_by_{c}"))
+            later = later & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
         rows = rows.join(replaced, later, "left_anti")
     return rows.drop("load")
