@@ -43,7 +43,7 @@ def segments_daily(w: Warehouse, window: tuple[str, str]) -> DataFrame:
     reg = owners.select("_o", "_d").join(cand, (F.col("_o") == F.col("sk_invpty")) & (F.col("_d") >= F.col("_rf"))
                                          & (F.col("_d") <= F.col("_rt"))).groupBy("_o", "_d").agg(
         F.min("sk_region").alias("_node"))
-    tl = H.node_timeline(H.epoch_chains(w.org_tree, ["REGION"])).filter("present").select(
+    tl = H.timelines(w.org_tree, ["REGION"]).filter("present").select(
         F.col("sk_node").alias("_n"), F.col("valid_from").alias("_nf"), F.col("valid_to").alias("_nt"),
         F.col("path").alias("_path"), F.col("levels").alias("_levels"))
     reg = reg.join(tl, (F.col("_node") == F.col("_n")) & (F.col("_d") >= F.col("_nf")) & (F.col("_d") <= F.col("_nt")), "left")

@@ -235,7 +235,7 @@ def org_tree_closure(spark: SparkSession, base: str, tree: str = "REGION", as_of
 def region_roll_to_level(spark: SparkSession, base: str, level: int = 2, keep: list[int] | None = None) -> DataFrame:
     """Each trade's region node replaced by its ancestor at a level."""
     w = Warehouse(spark, base)
-    tl = H.node_timeline(H.epoch_chains(w.org_tree, ["REGION"]))
+    tl = H.timelines(w.org_tree, ["REGION"])
     t = w.trades().select("trd_st_trx_serialno", "sk_region", "ta_cfm_date")
     return H.roll_to_level(t, "sk_region", "ta_cfm_date", tl, level, keep).select(
         "trd_st_trx_serialno", "sk_region", "rolled")
