@@ -1,6 +1,7 @@
 """A waterfall gives the same shares however many rules each of its rounds visits; chains follow a node's own ancestors."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundloom.operators import attribution as A
 from fundloom.operators import hierarchy as H
@@ -41,3 +42,34 @@ def test_chains_are_those_of_every_tree_epoch(spark, sf001, sf0001, tmp_path):
         found = [sorted(map(str, t.select("dk_tree", "sk_node", "valid_from", "valid_to", "path", "levels", "depth", "present").collect()))
                  for t in (H.timelines(tree, ["REGION", "CHANNEL"]), H.node_timeline(H.epoch_chains(tree, ["REGION", "CHANNEL"])))]
         assert found[0] and found[0] == found[1]
+
+
+@pytest.fixture
+def halves(sf0001, tmp_path, monkeypatch):
+    """Six rules of one priority, of which the first two use up everything, in three rounds."""
+    monkeypatch.setattr(A, "FIRST_RULES", 1)
+    held = {"shares": 1, "sk_product": 1, "sk_account": 1, "sk_tradeacco_reg": 1, "effective_from": "2022-01-01", "effective_to": "2022-02-01"}
+    return write_tables(
+        tmp_path / "t", sf0001, fund_products=FUNDS, share_balances=[{"shr_chg_serialno": 5} | held],
+        fund_trades=[trade(1, "022", "2022-01-03", 1, 100)],
+        area_rules=[{"area_rule_id": name, "priority": 1, "ratio": 0.5, "dk_anal_dymic": "N", "sk_org": 30} | ALWAYS for name in "abcdef"])
+
+
+@pytest.mark.parametrize("written_out", [0, 9])
+def test_rules_are_tested_alike_in_every_kind_of_round(spark, halves, monkeypatch, written_out):
+    monkeypatch.setattr(A, "WRITTEN_OUT", written_out)
+    found = attribution.trade_area_split(spark, halves)
+    assert rows(found, "area_rule_id", "div_ratio") == {("a", 0.5), ("b", 0.5)}
+    tiers = attribution.tiered_trade_area_split(spark, halves)
+    assert rows(tiers, "area_rule_id", "div_ratio") == {(name, 0.5) for name in "abcdef"}
+
+
+@pytest.mark.parametrize("policy, tested", [("priority", 0), ("tiered", 1)])
+def test_a_used_up_trade_meets_further_rules_only_in_tiers(spark, halves, policy, tested):
+    w = Warehouse(spark, halves)
+    timeline = A.tree_timelines(w.org_tree)
+    facts = A.standard_facts(w.successful_trades(), w.fund_products).selectExpr("*", "ta_cfm_date _lo", "ta_cfm_date _hi")
+    f = A._ready(facts, ["trd_st_trx_serialno"], timeline, True, policy)
+    for visit in A._rounds(w.area_rules, timeline, policy):
+        f = visit(f).withColumn("_state", A._fold(policy)(F.col("_rules"), F.col("_state")))
+    assert f.select(F.size("_rules")).first()[0] == tested
