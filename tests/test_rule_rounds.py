@@ -73,3 +73,9 @@ def test_a_used_up_trade_meets_further_rules_only_in_tiers(spark, halves, policy
     for visit in A._rounds(w.area_rules, timeline, policy):
         f = visit(f).withColumn("_state", A._fold(policy)(F.col("_rules"), F.col("_state")))
     assert f.select(F.size("_rules")).first()[0] == tested
+
+
+def test_no_round_is_worked_out_twice_for_a_holding(spark, halves, capsys):
+    attribution.holding_area_split(spark, halves).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("aggregate(") == 3
