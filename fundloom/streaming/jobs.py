@@ -91,15 +91,16 @@ def daily_channel_sales_stream(spark: SparkSession, base: str, landing: str, sin
 
 
 def feed_ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, charset: str = "GBK",
-                       max_files: int = 2):
+                       max_bytes: int = 1 << 28):
     """Parse registrar files as they land, each file once; rows and count checks per batch.
 
-    Paths are recorded relative to ``landing``.
+    A batch takes files of ``max_bytes`` in all, so many small files are not as many batches.  Paths are recorded relative to
+    ``landing``.
     """
     root = landing.rstrip("/")
     schema = "path string, modificationTime timestamp, length long, content binary"
     files = (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", max_files).load(root))
+             .option("maxBytesPerTrigger", max_bytes).load(root))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         rel = batch.select(F.regexp_replace("path", r"^.*?" + root.replace(".", r"\.") + "/", "").alias("path"),
