@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import calendar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.codes import PERSON, PURCHASE_TYPES, amount_band, month_start
 from fundloom.operators import codes as C
 from fundloom.operators import customers as CU
 from fundloom.operators import hierarchy as H
-from fundloom.operators.holdings import daily_holdings
+from fundloom.operators.holdings import daily_holdings, holding_months, tasks_for_days, value_days
 from fundloom.sources.history import add_dated_load, add_load, read_history
 from fundloom.sources.tables import Warehouse
 
@@ -20,56 +20,89 @@ SEGMENT_TYPES = ("01", "02")
 
 
 def _idno_regions(w: Warehouse) -> DataFrame:
-    """Candidate home regions per person from rules for their kind of ID that share its first four characters."""
-    r = w.region_rules.filter(F.col("dk_rg_split_code") == "IDNO").select(
-        "dk_id_type", F.substring("bk_rg_split_code", 1, 4).alias("_p4"), "sk_region", F.col("effective_from").alias("_rf"),
-        F.col("effective_to").alias("_rt"))
-    persons = w.investors.filter(F.col("dk_cust_type") == PERSON)
-    persons = persons.select("sk_invpty", "dk_id_type", F.substring("idno", 1, 4).alias("_p4"))
-    return persons.join(r, ["dk_id_type", "_p4"]).drop("dk_id_type", "_p4")
+    """Per kind of ID and its first four characters, the regions that its rules name, with their level-2 region over time."""
+    tl = H.timelines(w.org_tree, ["REGION"]).filter("present")
+    idx = F.array_position("levels", 2)
+    tl = tl.select(F.col("sk_node").alias("_n"), F.col("valid_from").alias("_nf"), F.col("valid_to").alias("_nt"),
+                   F.when(idx > 0, F.element_at("path", idx.cast("int"))).alias("_home"))
+    r = w.region_rules.filter((F.col("dk_rg_split_code") == "IDNO") & F.col("sk_region").isNotNull()).select(
+        F.col("dk_id_type").alias("_kind"), F.substring("bk_rg_split_code", 1, 4).alias("_start"), "sk_region",
+        F.col("effective_from").alias("_rf"), F.col("effective_to").alias("_rt"))
+    known = r.join(tl, F.col("sk_region") == F.col("_n")).select(
+        "_kind", "_start", F.struct("sk_region", F.lit(False).alias("missing"), F.col("_home").alias("home"),
+                                    F.greatest("_rf", "_nf").alias("since"), F.least("_rt", "_nt").alias("upto")).alias("_r"))
+    # A region counts by its rule, also on days on which the tree does not have it.
+    named = r.select("_kind", "_start", F.struct(
+        "sk_region", F.lit(True).alias("missing"), F.lit(None).cast("bigint").alias("home"), F.col("_rf").alias("since"),
+        F.col("_rt").alias("upto")).alias("_r"))
+    return known.unionByName(named).groupBy("_kind", "_start").agg(F.collect_list("_r").alias("_regions"))
+
+
+def _owners(w: Warehouse) -> DataFrame:
+    """What an owner's segment depends on, besides the day and the value held."""
+    person = F.col("dk_cust_type") == PERSON
+    inv = w.investors.select(
+        F.col("sk_invpty").alias("_i"), F.when(person, CU.sex_of(F.col("idno"))).otherwise("U").alias("sex"), "birthday",
+        F.coalesce(person, F.lit(False)).alias("_person"), F.when(person, F.col("dk_id_type")).alias("_id_type"),
+        F.when(person, F.substring("idno", 1, 4)).alias("_id_start"))
+    opened = w.trade_accounts.groupBy(F.col("sk_invpty").alias("_i")).agg(F.min("open_date").alias("_first_open"))
+    return inv.join(opened, "_i", "full_outer")
+
+
+def _with_regions(df: DataFrame, w: Warehouse) -> DataFrame:
+    return df.join(F.broadcast(_idno_regions(w)), (F.col("_id_type") == F.col("_kind")) & (F.col("_id_start") == F.col("_start")),
+                   "left")
+
+
+def _segment() -> list[Column]:
+    """An owner's segment on ``nav_date``, but for the value band."""
+    day = F.col("nav_date")
+    region = F.array_min(F.filter("_regions", lambda r: day.between(r["since"], r["upto"])))["home"]
+    return [F.coalesce("sex", F.lit("U")).alias("sex"),
+            F.when(F.col("_person"), CU.age_band(F.col("birthday"), day)).otherwise(0).cast("int").alias("age_band"),
+            CU.tenure_band(F.col("_first_open"), day).cast("int").alias("tenure_band"),
+            F.coalesce(region, F.lit(-1).cast("bigint")).alias("sk_region")]
+
+
+def _daily_values(days: DataFrame, *more: str) -> DataFrame:
+    return days.groupBy("sk_invpty", *more, "nav_date").agg(F.sum("market_value").cast("decimal(27,2)").alias("value"))
 
 
 def segments_daily(w: Warehouse, window: tuple[str, str]) -> DataFrame:
-    """Daily holdings of product types 01/02 with each owner's segment on that day."""
-    d = daily_holdings(w.share_balances, w.fund_nav, w.fund_products, *window).filter(
-        F.col("product_type").isin(*SEGMENT_TYPES)).filter(F.col("nav_date") >= F.lit(window[0]).cast("date"))
-    value = d.groupBy(F.col("sk_invpty").alias("_o"), F.col("nav_date").alias("_d")).agg(
-        F.sum("market_value").cast("decimal(27,2)").alias("value"))
-    inv = w.investors.select(F.col("sk_invpty").alias("_i"), "idno", "birthday",
-                             F.coalesce(F.col("dk_cust_type") == PERSON, F.lit(False)).alias("_person"))
-    opened = w.trade_accounts.groupBy(F.col("sk_invpty").alias("_a")).agg(F.min("open_date").alias("_first_open"))
-    owners = value.join(inv, F.col("_o") == F.col("_i"), "left").join(opened, F.col("_o") == F.col("_a"), "left")
-    cand = _idno_regions(w)
-    reg = owners.select("_o", "_d").join(cand, (F.col("_o") == F.col("sk_invpty")) & (F.col("_d") >= F.col("_rf"))
-                                         & (F.col("_d") <= F.col("_rt"))).groupBy("_o", "_d").agg(
-        F.min("sk_region").alias("_node"))
-    tl = H.timelines(w.org_tree, ["REGION"]).filter("present").select(
-        F.col("sk_node").alias("_n"), F.col("valid_from").alias("_nf"), F.col("valid_to").alias("_nt"),
-        F.col("path").alias("_path"), F.col("levels").alias("_levels"))
-    reg = reg.join(tl, (F.col("_node") == F.col("_n")) & (F.col("_d") >= F.col("_nf")) & (F.col("_d") <= F.col("_nt")), "left")
-    idx = F.array_position("_levels", 2)
-    reg = reg.select("_o", "_d", F.when(idx > 0, F.element_at("_path", idx.cast("int"))).alias("_home"))
-    seg = owners.join(reg, ["_o", "_d"], "left").select(
-        F.col("_o").alias("sk_invpty"), F.col("_d").alias("nav_date"), "value",
-        F.when(F.col("_person"), CU.sex_of(F.col("idno"))).otherwise("U").alias("sex"),
-        F.when(F.col("_person"), CU.age_band(F.col("birthday"), F.col("_d"))).otherwise(0).cast("int").alias("age_band"),
-        CU.tenure_band(F.col("_first_open"), F.col("_d")).cast("int").alias("tenure_band"),
-        amount_band(F.col("value")).cast("int").alias("value_band"),
-        F.coalesce("_home", F.lit(-1).cast("bigint")).alias("sk_region"))
-    return d.join(seg, ["sk_invpty", "nav_date"])
+    """Daily holdings of product types 01/02 with each owner's segment on that day, dealt by product and month.
+
+    Days are shuffled only as lists: to find an owner's value they travel as the prices of a month, and its value bands come
+    back as one set of days (bits of a number) per month and band.
+    """
+    nav = w.fund_nav.filter(F.col("ta_nav_date").between(*window))
+    held = w.share_balances.filter(F.col("sk_invpty").isNotNull())
+    cut = lambda b: holding_months(b, w.fund_products, *window).filter(F.col("product_type").isin(*SEGMENT_TYPES))
+    tasks = tasks_for_days(cut(held))
+    day_bit = F.expr("shiftleft(1, day(nav_date) - 1)")
+    bands = _daily_values(value_days(cut(held), nav, "sk_invpty", tasks), "month").groupBy(
+        F.col("sk_invpty").alias("_o"), F.col("month").alias("_m"), amount_band(F.col("value")).cast("int").alias("value_band")).agg(
+        F.bit_or(day_bit).alias("_days"))
+    months = cut(held.join(_owners(w), F.col("sk_invpty") == F.col("_i"), "left"))
+    months = months.join(bands, (F.col("sk_invpty") == F.col("_o")) & (F.col("month") == F.col("_m")))
+    days = value_days(_with_regions(months, w), nav, tasks=tasks).filter(F.col("_days").bitwiseAND(day_bit) != 0)
+    return days.select("nav_date", "month", "sk_product", "agencyno", "sk_invpty", "shares", "market_value", "value_band", *_segment())
 
 
 def customer_segments(spark: SparkSession, base: str, as_of: str = "2023-12-29") -> DataFrame:
     """Holding customers on a date segmented by sex, age, tenure, value and home region."""
     w = Warehouse(spark, base)
-    s = segments_daily(w, (as_of, as_of))
-    return s.select("sk_invpty", "sex", "age_band", "tenure_band", "value_band", "sk_region", "value").distinct()
+    days = daily_holdings(w.share_balances, w.fund_nav, w.fund_products, as_of, as_of).filter(
+        F.col("product_type").isin(*SEGMENT_TYPES) & (F.col("nav_date") == F.lit(as_of).cast("date")) & F.col("sk_invpty").isNotNull())
+    owners = _daily_values(days).join(_owners(w), F.col("sk_invpty") == F.col("_i"), "left")
+    return _with_regions(owners.withColumnRenamed("sk_invpty", "_o"), w).select(
+        F.col("_o").alias("sk_invpty"), *_segment(), amount_band(F.col("value")).cast("int").alias("value_band"), "value").select(
+        "sk_invpty", "sex", "age_band", "tenure_band", "value_band", "sk_region", "value")
 
 
 def _segment_groups(s: DataFrame, with_agency: bool) -> DataFrame:
     keys = ["nav_date", "sk_product"] + (["agencyno"] if with_agency else []) + [
         "sex", "age_band", "tenure_band", "value_band", "sk_region"]
-    g = s.groupBy(*keys).agg(F.sum("shares").cast("decimal(27,2)").alias("shares"),
+    g = s.groupBy("month", *keys).agg(F.sum("shares").cast("decimal(27,2)").alias("shares"),
                              F.sum("market_value").cast("decimal(27,2)").alias("market_value"),
                              F.countDistinct("sk_invpty").alias("owners"))
     if not with_agency:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fundloom.operators import holdings
 from fundloom.plans import marts, warehouse
 from tests.made import rows, write_tables
 from tests.test_channels_regions import ALWAYS, node
@@ -58,3 +59,33 @@ def test_flat_holdings_name_owner_and_fund(spark, base):
     assert rows(warehouse.flat_holdings_load(spark, base, (DAY, DAY))) == {
         (1, DAY, 1, "1", "01", "1", 4000, 4000), (2, DAY, 1, "1", "01", "1", 6000, 6000), (3, DAY, 2, "0", "01", "1", 10001, 10001),
         (4, DAY, 3, "1", "04", "2", 5, None), (5, DAY, None, None, "01", "1", 1, 1)}
+
+
+@pytest.fixture(scope="module")
+def moving(sf0001, tmp_path_factory):
+    """Two funds of one owner, whose value passes 10,000 on single days only."""
+    days = ["2022-01-28", "2022-01-31", "2022-02-01", "2022-02-02"]
+    held = lambda number, fund, shares: {"shr_chg_serialno": number, "sk_tradeacco_reg": 1, "sk_invpty": 1, "sk_product": fund,
+                                         "shares": shares, "agencyno": "A01"} | ALWAYS
+    return write_tables(
+        tmp_path_factory.mktemp("made") / "moving", sf0001,
+        fund_products=[{"sk_product": fund, "product_type": "01", "currency": "1"} for fund in (1, 2)],
+        fund_nav=[{"sk_product": fund, "ta_nav_date": day, "bus_date": day, "net_value": price if fund == 1 else 1}
+                  for fund in (1, 2) for day, price in zip(days, (1, 2, 1, 2))],
+        investors=[{"sk_invpty": 1, "dk_cust_type": "0"}], share_balances=[held(1, 1, 6000), held(2, 2, 1000)])
+
+
+@pytest.mark.parametrize("query", [marts.holdings_by_segment])
+def test_value_bands_follow_the_day_and_days_are_not_shuffled(spark, moving, query, monkeypatch):
+    monkeypatch.setattr(holdings, "DAYS_A_TASK", 10)
+    found = query(spark, moving)
+    assert rows(found, "nav_date", "sk_product", "value_band", "market_value") == {
+        ("2022-01-28", 1, 1, 6000), ("2022-01-31", 1, 2, 12000), ("2022-02-01", 1, 1, 6000), ("2022-02-02", 1, 2, 12000),
+        ("2022-01-28", 2, 1, 1000), ("2022-01-31", 2, 2, 1000), ("2022-02-01", 2, 1, 1000), ("2022-02-02", 2, 2, 1000)}
+    assert grouped_without_a_shuffle(found)
+
+
+def grouped_without_a_shuffle(found):
+    """Whether no shuffle follows the step that makes days from months."""
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" not in plan[:plan.index("Generate inline")]
