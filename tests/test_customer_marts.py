@@ -75,7 +75,7 @@ def moving(sf0001, tmp_path_factory):
         investors=[{"sk_invpty": 1, "dk_cust_type": "0"}], share_balances=[held(1, 1, 6000), held(2, 2, 1000)])
 
 
-@pytest.mark.parametrize("query", [marts.holdings_by_segment])
+@pytest.mark.parametrize("query", [marts.holdings_by_segment, marts.holdings_by_segment_all_channels])
 def test_value_bands_follow_the_day_and_days_are_not_shuffled(spark, moving, query, monkeypatch):
     monkeypatch.setattr(holdings, "DAYS_A_TASK", 10)
     found = query(spark, moving)
