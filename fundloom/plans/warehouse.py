@@ -195,11 +195,12 @@ def flat_holdings_load(spark: SparkSession, base: str, window: tuple[str, str] =
 def product_daily_aum(spark: SparkSession, base: str, window: tuple[str, str] = FULL_WINDOW) -> DataFrame:
     """Daily shares, market value and holders per product."""
     w = Warehouse(spark, base)
-    d = HD.daily_holdings(w.share_balances, w.fund_nav, w.fund_products, *window)
-    return d.groupBy("sk_product", "nav_date").agg(
+    months = HD.holding_months(w.share_balances, w.fund_products, *window)
+    d = HD.value_days(months, w.fund_nav, tasks=HD.tasks_for_days(months))
+    return d.groupBy("sk_product", "month", "nav_date").agg(
         F.sum("shares").cast("decimal(27,2)").alias("shares"),
         F.sum("market_value").cast("decimal(27,2)").alias("market_value"),
-        F.countDistinct("sk_tradeacco_reg").alias("holders"))
+        F.countDistinct("sk_tradeacco_reg").alias("holders")).drop("month")
 
 
 def holding_version_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -89,3 +89,11 @@ def grouped_without_a_shuffle(found):
     """Whether no shuffle follows the step that makes days from months."""
     plan = found._jdf.queryExecution().executedPlan().toString()
     return "Exchange" not in plan[:plan.index("Generate inline")]
+
+
+def test_daily_sums_of_a_fund_need_no_shuffle_of_days(spark, moving, monkeypatch):
+    monkeypatch.setattr(holdings, "DAYS_A_TASK", 10)
+    found = warehouse.product_daily_aum(spark, moving)
+    assert rows(found.filter("sk_product = 1"), "nav_date", "market_value", "holders") == {
+        ("2022-01-28", 6000, 1), ("2022-01-31", 12000, 1), ("2022-02-01", 6000, 1), ("2022-02-02", 12000, 1)}
+    assert grouped_without_a_shuffle(found)
