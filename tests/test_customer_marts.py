@@ -3,7 +3,7 @@
 import pytest
 
 from fundloom.operators import holdings
-from fundloom.plans import marts, warehouse
+from fundloom.plans import attribution, marts, warehouse
 from tests.made import rows, write_tables
 from tests.test_channels_regions import ALWAYS, node
 
@@ -97,3 +97,11 @@ def test_daily_sums_of_a_fund_need_no_shuffle_of_days(spark, moving, monkeypatch
     assert rows(found.filter("sk_product = 1"), "nav_date", "market_value", "holders") == {
         ("2022-01-28", 6000, 1), ("2022-01-31", 12000, 1), ("2022-02-01", 6000, 1), ("2022-02-02", 12000, 1)}
     assert grouped_without_a_shuffle(found)
+
+
+def test_daily_sums_of_managers_need_no_shuffle_of_days(spark, moving, monkeypatch):
+    monkeypatch.setattr(holdings, "DAYS_A_TASK", 10)
+    found = attribution.manager_daily_credited_aum(spark, moving)  # no rules: nothing is credited to a branch
+    assert rows(found) == {("2022-01-28", -1, -1, 7000, 2), ("2022-01-31", -1, -1, 13000, 2), ("2022-02-01", -1, -1, 7000, 2),
+                           ("2022-02-02", -1, -1, 13000, 2)}
+    assert grouped_without_a_shuffle(found)
