@@ -47,6 +47,23 @@ def test_transfers_without_a_sender_are_listed(spark, sf0001, tmp_path):
     assert rows(avgcost.unmatched_transfer_report(spark, base)) == {(4, 2, 1, "2022-01-05", "s", 6, "unmatched")}
 
 
+def test_costing_goes_on_from_the_transfer_it_waited_for(spark, sf0001, tmp_path, monkeypatch):
+    second, third = ({"sk_account": n, "sk_tradeacco_reg": n} for n in (2, 3))
+    base = write_tables(tmp_path / "t", sf0001, fund_products=FUNDS, fund_trades=[
+        trade(1, "022", "2022-01-03", 10, 20), trade(2, "028", "2022-01-04", 5, 0, requestno="r"),
+        trade(3, "022", "2022-01-03", 5, 5, **second), trade(4, "027", "2022-01-04", 5, 0, requestno="r", **second),
+        trade(5, "028", "2022-01-05", 4, 0, requestno="s", **second),
+        trade(6, "022", "2022-01-03", 4, 4, **third), trade(7, "027", "2022-01-05", 4, 0, requestno="s", **third),
+    ])
+    folded, fold = [], avgcost.C.fold
+    monkeypatch.setattr(avgcost.C, "fold", lambda trades, *more: folded.append(trades.count()) or fold(trades, *more))
+    found = avgcost.avg_cost_ledger(spark, base)
+    assert folded == [0, 7, 2, 1]
+    assert rows(found, "trd_st_trx_serialno", "seq", "effective_to", "shares", "avg_cost") == {
+        (1, 1, "2022-01-04", 10, 2), (2, 2, "9999-12-31", 5, 2), (3, 1, "2022-01-04", 5, 1), (4, 2, "2022-01-05", 10, 1.5),
+        (5, 3, "9999-12-31", 6, 1.5), (6, 1, "2022-01-05", 4, 1), (7, 2, "9999-12-31", 8, 1.25)}
+
+
 def test_oversold_shares_and_late_lots_are_reported(spark, sf0001, tmp_path):
     other = {"sk_account": 2, "sk_tradeacco_reg": 2}
     base = write_tables(tmp_path / "t", sf0001, fund_products=FUNDS, fund_trades=[
