@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.warehouse import channel_nodes, root_key, unique_codes
+from fundloom.session import broadcast_if_small, materialize
 
 
 FIELDS = ("agencyno", "requestno", "tradeaccount", "areacode", "netno", "capitalmode", "bk_region")
@@ -86,7 +87,7 @@ def resolve(rows: DataFrame, id_col: str, rules: DataFrame, org_tree: DataFrame,
 
     Output: id_col, sk_agency, ag_split_ruleno, channel_key, node_level.
     """
-    nodes = unique_codes(channel_nodes(org_tree))
+    nodes = materialize(unique_codes(channel_nodes(org_tree)))
     n = nodes.select(F.col("node_code").alias("_nc"), F.col("sk_node").alias("_nn"),
                            F.col("node_level").alias("_nl"), F.col("effective_from").alias("_nf"),
                            F.col("effective_to").alias("_nt"))
@@ -101,7 +102,8 @@ def resolve(rows: DataFrame, id_col: str, rules: DataFrame, org_tree: DataFrame,
                                             F.struct("priority", "ag_split_ruleno")).alias("_w"))
     base = rows.select(id_col, "agencyno", F.col(date_col).alias("_rd"))
     j = base.join(best, id_col, "left")
-    j = j.join(n, (root_key(F.col("agencyno")) == F.col("_nc")) & (F.col("_rd") >= F.col("_nf")) & (F.col("_rd") <= F.col("_nt")), "left")
+    # Sent to every task if few: dealt by code, all rows of a distributor would be in one task.
+    j = j.join(broadcast_if_small(n), (root_key(F.col("agencyno")) == F.col("_nc")) & (F.col("_rd") >= F.col("_nf")) & (F.col("_rd") <= F.col("_nt")), "left")
     return j.select(
         id_col,
         F.coalesce(F.col("_w.sk_agency"), F.col("_nn"), F.lit(-1).cast("bigint")).alias("sk_agency"),

@@ -56,6 +56,11 @@ def test_keys_of_candidate_rules(spark, channels):
     assert {r for r in found if r[0] in (1, 6)} == {(1, 1, 2, "A01.N1.."), (1, 3, 1, None), (6, 2, 0, "x..."), (6, 3, 1, None)}
 
 
+def test_rows_are_not_dealt_by_distributor(spark, channels, capsys):
+    resolution.trade_channel_split(spark, channels).explain()
+    assert "hashpartitioning(concat(agencyno" not in capsys.readouterr().out
+
+
 def test_the_first_rule_with_a_known_key_gives_the_channel(spark, channels):
     assert rows(resolution.trade_channel_split(spark, channels)) == {
         (1, 11, 1, "A01.N1.."), (2, 12, 3, "A01.77.."), (3, 11, 1, "A01.N1.."), (4, 10, None, "A01..."), (5, -1, None, None),
