@@ -79,3 +79,8 @@ def test_no_round_is_worked_out_twice_for_a_holding(spark, halves, capsys):
     attribution.holding_area_split(spark, halves).explain("extended")
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert plan.count("aggregate(") == 3
+
+
+def test_tiers_are_not_dealt_by_owner(spark, halves, capsys):
+    attribution.tiered_trade_area_split(spark, halves).explain()
+    assert "hashpartitioning(sk_org" not in capsys.readouterr().out
